@@ -1,0 +1,74 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+
+TABLES = (
+    "providers",
+    "receivers",
+    "food_listings",
+    "claims",
+    "provider_changes",
+    "listing_changes",
+    "claim_changes",
+    "receiver_deletions",
+    "allowed_values",
+)
+
+
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
+        return round(float(v), 6)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    return list(rel.columns), [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+
+
+def compare(df, con, sql: str, ordered: bool = False) -> str | None:
+    """None when equal, else a short description of the first difference."""
+    cols, expected = duck_rows(con, sql)
+    if list(df.columns) != cols:
+        return f"columns differ: {df.columns} vs {cols}"
+    got = spark_rows(df)
+    if not ordered:
+        got, expected = sorted(got, key=_key), sorted(expected, key=_key)
+    if got == expected:
+        return None
+    if len(got) != len(expected):
+        return f"row count {len(got)} vs {len(expected)}"
+    for i, (a, b) in enumerate(zip(got, expected)):
+        if a != b:
+            return f"row {i}: {a} vs {b}"
+    return "differs"
