@@ -59,8 +59,8 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _raw(spark, data_dir)
     folder = new_run_folder(spark, "profile_raw_tables")
     summary = P.table_shapes(tables).join(P.duplicate_count(tables), "table_name")
-    summary.write.mode("overwrite").parquet(f"{folder}/tables")
-    P.profile_columns(tables).write.mode("overwrite").parquet(f"{folder}/columns")
+    summary.write.parquet(f"{folder}/tables")
+    P.profile_columns(tables).write.parquet(f"{folder}/columns")
     return spark.read.parquet(f"{folder}/columns")
 
 
@@ -69,13 +69,13 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     folder = new_run_folder(spark, "primary_key_violations")
     violations = V.primary_key_violations(t)
-    violations.write.mode("overwrite").parquet(f"{folder}/violations")
+    violations.write.parquet(f"{folder}/violations")
     found = spark.read.parquet(f"{folder}/violations")
     for name in S.CORE_TABLES:
         key = S.PRIMARY_KEYS[name]
         bad = found.where(F.col("table_name") == name).select(F.col("key_value").alias(key))
         rows = t.get(name).join(bad, t.get(name)[key].eqNullSafe(bad[key]), "left_semi")
-        rows.write.mode("overwrite").parquet(f"{folder}/quarantine/{name}")
+        rows.write.parquet(f"{folder}/quarantine/{name}")
     return found
 
 
@@ -87,7 +87,7 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-domain values; the list is written to a quarantine folder for review."""
     t = read_tables(spark, data_dir)
     folder = new_run_folder(spark, "domain_violations")
-    V.domain_violations(t, read_allowed_values(spark, data_dir)).write.mode("overwrite").parquet(
+    V.domain_violations(t, read_allowed_values(spark, data_dir)).write.parquet(
         f"{folder}/quarantine"
     )
     return spark.read.parquet(f"{folder}/quarantine")

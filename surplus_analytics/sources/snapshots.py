@@ -1,33 +1,42 @@
 """Versioned table snapshots on a shared folder.
 
 Parquet has no row-level update, and overwriting a path that the same plan reads destroys
-it. So a change never touches the data it reads: each version of a table is written to a
-folder of its own, and a small commit record naming the version's folders is written only
-after every table of the version has been written. Readers follow the newest commit; a
-version whose writes failed part-way has no commit and stays invisible. Rerunning a batch
-on the same version writes the same rows into the next version.
+it. So a change never touches the data it reads: every attempt to write a version puts each
+table in a folder of its own, and a small commit record naming those folders is written
+only after all of them were written. Readers follow the newest commit; an attempt that
+failed part-way has no commit and stays invisible. Nothing is ever overwritten or deleted:
+rerunning a batch on the same version writes the same rows into a new version.
 
 Layout under ``root``::
 
-    data/<table>/v=<n>/          table contents of version n
-    quarantine/<name>/v=<n>/     change rows version n rejected, with the reason
-    _commits/v=<n>/              one JSON row per table of version n, written last
+    data/<table>/v=<n>-<attempt>/        table contents
+    quarantine/<name>/v=<n>-<attempt>/   rejected change rows, with the reason
+    _commits/v=<n>-<attempt>/            one JSON row per table of the version, written last
 
-All reads and writes go through Spark, so the folder may be on any file system the cluster
-shares. One writer at a time is assumed.
+A commit row may also carry the streaming micro-batch that produced it and the highest
+change ``seq`` applied so far, which lets a restarted stream skip a batch that was already
+committed. All reads and writes go through Spark, so the folder may be on any file system
+the cluster shares. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("path", T.StringType())]
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("max_seq", T.LongType()),
+    ]
 )
-_COMMIT_LOG_SCHEMA = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("v", T.LongType())])
 
 
 class SnapshotStore:
@@ -37,27 +46,35 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.base = dict(base or {})
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_LOG_SCHEMA).json(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
-    def version(self) -> int:
-        """The newest committed version; 0 before the first commit."""
-        commits = self._commits()
+    def head(self) -> tuple[int, int | None, int | None]:
+        """(newest committed version, its micro-batch id, its highest applied seq); version 0
+        before the first commit."""
+        commits = self.commits()
         if commits is None:
-            return 0
-        row = commits.agg(F.max("v")).first()
-        return int(row[0] or 0)
+            return 0, None, None
+        row = commits.agg(
+            F.max("version"), F.max_by("batch_id", "version"), F.max_by("max_seq", "version")
+        ).first()
+        if row is None or row[0] is None:
+            return 0, None, None
+        return int(row[0]), row[1], row[2]
+
+    def version(self) -> int:
+        return self.head()[0]
 
     def path_of(self, table: str) -> str | None:
-        commits = self._commits()
+        commits = self.commits()
         if commits is None:
             return None
-        row = commits.where(F.col("table_name") == table).agg(F.max_by("path", "v")).first()
+        row = commits.where(F.col("table_name") == table).agg(F.max_by("path", "version")).first()
         return row[0] if row else None
 
     def read(self, table: str) -> DataFrame:
@@ -69,22 +86,59 @@ class SnapshotStore:
             return self.base[table]
         raise KeyError(f"no snapshot or base table for {table!r}")
 
-    def commit(self, tables: dict[str, DataFrame], quarantine: dict[str, DataFrame] | None = None) -> int:
+    def begin(self, batch_id: int | None = None, max_seq: int | None = None) -> Stage:
+        """Start writing the next version; nothing is visible until ``Stage.commit``."""
+        return Stage(self, self.version() + 1, batch_id, max_seq)
+
+    def commit(
+        self,
+        tables: dict[str, DataFrame],
+        quarantine: dict[str, DataFrame] | None = None,
+        batch_id: int | None = None,
+        max_seq: int | None = None,
+    ) -> int:
         """Write every table (and the rejected rows) as the next version, then publish it.
 
-        If any write fails, nothing is published and readers keep seeing the previous version.
+        If any write fails, nothing is published and readers keep the previous version.
         """
-        version = self.version() + 1
-        paths = {}
+        stage = self.begin(batch_id, max_seq)
         for name, df in tables.items():
-            path = f"{self.root}/data/{name}/v={version}"
-            df.write.mode("overwrite").parquet(path)
-            paths[name] = path
+            stage.write(name, df)
         for name, df in (quarantine or {}).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/quarantine/{name}/v={version}")
-        record = self.spark.createDataFrame(list(paths.items()), _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
-        return version
+            stage.quarantine(name, df)
+        return stage.commit()
 
     def quarantined(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine/{name}")
+        """Every rejected row recorded under ``name``, over all versions."""
+        return self.spark.read.parquet(f"{self.root}/quarantine/{name}/*")
+
+
+class Stage:
+    """The tables of one version being written; published together by ``commit``."""
+
+    def __init__(self, store: SnapshotStore, version: int, batch_id: int | None, max_seq: int | None):
+        self.store = store
+        self.version = version
+        self.batch_id = batch_id
+        self.max_seq = max_seq
+        self.tag = f"v={version}-{uuid.uuid4().hex[:12]}"
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of the version and return it read back from the files, so later
+        steps start from the written data instead of recomputing its lineage."""
+        path = f"{self.store.root}/data/{name}/{self.tag}"
+        df.write.parquet(path)
+        self.paths[name] = path
+        return self.store.spark.read.parquet(path)
+
+    def quarantine(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.store.root}/quarantine/{name}/{self.tag}"
+        df.write.parquet(path)
+        return self.store.spark.read.parquet(path)
+
+    def commit(self) -> int:
+        rows = [(n, p, self.version, self.batch_id, self.max_seq) for n, p in self.paths.items()]
+        record = self.store.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        record.coalesce(1).write.json(f"{self.store.root}/_commits/{self.tag}")
+        return self.version
