@@ -183,7 +183,9 @@ def apply_provider_changes(
     deletes = valid.where(F.col("op") == "delete").select("provider_id").distinct()
     if ops is None or "delete" in ops:
         removed = t.food_listings.join(deletes, "provider_id", "left_semi").select("food_id")
-        tables[S.FOOD_LISTINGS] = t.food_listings.join(deletes, "provider_id", "left_anti")
+        tables[S.FOOD_LISTINGS] = t.food_listings.join(deletes, "provider_id", "left_anti").select(
+            *S.columns_of(S.FOOD_LISTINGS)
+        )
         tables[S.CLAIMS] = _cascade_from_listings(t.claims, removed)
     return ChangeResult(tables, rejected.unionByName(folded.rejected))
 
@@ -227,7 +229,9 @@ def delete_providers(t: Tables, changes: DataFrame, on_delete: str = "cascade")
     return ChangeResult(
         {
             S.PROVIDERS: t.providers.join(ids, "provider_id", "left_anti"),
-            S.FOOD_LISTINGS: t.food_listings.join(ids, "provider_id", "left_anti"),
+            S.FOOD_LISTINGS: t.food_listings.join(ids, "provider_id", "left_anti").select(
+                *S.columns_of(S.FOOD_LISTINGS)
+            ),
             S.CLAIMS: _cascade_from_listings(t.claims, removed),
         },
         changes.limit(0).withColumn("reason", F.lit(None).cast("string")),

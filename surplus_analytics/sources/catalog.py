@@ -29,7 +29,7 @@ def seed_if_empty(spark: SparkSession, sources: dict[str, DataFrame], database:
     loaded = []
     for name, df in sources.items():
         target = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(name, database) and not spark.table(target).isEmpty():
+        if spark.catalog.tableExists(f"{database}.{name}") and not spark.table(target).isEmpty():
             loaded.append((name, 0))
             continue
         lowercase_columns(df).write.mode("append").saveAsTable(target)

@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 
+# A quoted empty field ("") is read as this marker and then turned into empty text, so that
+# it stays apart from an unquoted empty field, which is null.
+EMPTY_MARKER = "\u0000empty\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,7 +26,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -58,7 +62,7 @@ def read_raw_csv(
     """
     raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
     raw = raw.select(
-        *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns]
+        *[F.when(~F.col(c).isin(EMPTY_MARKER, *MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns]
     )
     if not infer:
         return raw
@@ -82,13 +86,21 @@ def load_typed_csv(spark: SparkSession, table: str, path: str, multi_line: bool
     One value that does not fit its type fails the read (FAILFAST), as a bulk load would.
     """
     schema: T.StructType = S.TYPED_SCHEMAS[table]
-    return (
+    df = (
         spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()})
         .option("mode", "FAILFAST")
         .option("enforceSchema", "true")
         .schema(schema)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
