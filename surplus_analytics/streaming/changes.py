@@ -46,7 +46,7 @@ def merge_feed(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         _, last_batch, last_seq = store.head()
-        if last_batch is not None and batch_id <= last_batch:
+        if (last_batch is not None and batch_id <= last_batch) or batch.isEmpty():
             return
         stage = store.begin(batch_id)
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))

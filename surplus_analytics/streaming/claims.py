@@ -68,7 +68,7 @@ def _replace_by_key(store: SnapshotStore, table: str, keys: list[str]) -> Callab
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         _, last_batch, _ = store.head()
-        if last_batch is not None and batch_id <= last_batch:
+        if (last_batch is not None and batch_id <= last_batch) or updates.isEmpty():
             return
         try:
             current = store.read(table)
@@ -174,7 +174,7 @@ def run_completed_by_provider(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         _, last_batch, _ = store.head()
-        if last_batch is not None and batch_id <= last_batch:
+        if (last_batch is not None and batch_id <= last_batch) or batch.isEmpty():
             return
         delta = completed_by_provider(batch, listings, providers)
         try:
