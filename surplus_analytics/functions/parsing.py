@@ -12,10 +12,12 @@ EXPIRY_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 # Claim time text forms, tried in order. A date alone means midnight.
 CLAIM_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy H:mm", "M/d/yyyy")
 
-# Regular expressions equivalent to CLAIM_TIME_FORMATS; each captures year, month, day and
-# optionally hour, minute, second. The calendar check is left to try_make_timestamp_ntz.
-_ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
-_US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2}))?$"
+# Shapes of the accepted texts. ISO text is cast as it is; month-first text is first rewritten
+# in ISO order. The cast then rejects impossible dates and times (Feb 30, hour 25).
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,41 +33,35 @@ def clean_contact(c: Column | str) -> Column:
     return F.regexp_replace(_col(c).cast("string"), r"[^0-9x+]", "")
 
 
-def parse_expiry(c: Column | str, formats: tuple[str, ...] = EXPIRY_FORMATS) -> Column:
-    """Expiry text to DATE: outer spaces removed, each format tried in order.
+def parse_expiry(c: Column | str, formats: tuple[str, ...] | None = None) -> Column:
+    """Expiry text to DATE: outer spaces removed, read as yyyy-MM-dd or M/d/yyyy.
 
-    Impossible dates (Feb 30) and other text give null; the row itself is kept.
+    Impossible dates (Feb 30) and other text give null; the row itself is kept. Each row costs
+    at most two pattern checks and one cast. ``formats`` swaps in other datetime patterns,
+    tried in order.
     """
     text = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    if formats is not None:
+        return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    iso = F.when(text.rlike(_ISO_DATE), text)
+    normalized = iso.when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
+    return normalized.try_cast("date")
 
 
 def parse_claim_time(c: Column | str) -> Column:
     """Claim time text to TIMESTAMP_NTZ, without any time zone.
 
     Accepts yyyy-MM-dd HH:mm:ss, yyyy-MM-dd, M/d/yyyy H:mm and M/d/yyyy after trimming; a date
-    alone is midnight; impossible dates or times and other text give null. The fields are cut
-    out with regular expressions and assembled by try_make_timestamp_ntz, so the result never
-    passes through the session time zone.
+    alone is midnight; impossible dates or times and other text give null. The text is cast to
+    a zone-less timestamp, so the result never passes through the session time zone.
     """
     text = F.trim(_col(c))
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx)
-
-    def as_int(s: Column, default: int | None = None) -> Column:
-        v = F.when(s != "", s.cast("int"))
-        return v if default is None else F.coalesce(v, F.lit(default))
-
-    iso = text.rlike(_ISO_TIME)
-    us = text.rlike(_US_TIME)
-    year = F.when(iso, as_int(part(_ISO_TIME, 1))).when(us, as_int(part(_US_TIME, 3)))
-    month = F.when(iso, as_int(part(_ISO_TIME, 2))).when(us, as_int(part(_US_TIME, 1)))
-    day = F.when(iso, as_int(part(_ISO_TIME, 3))).when(us, as_int(part(_US_TIME, 2)))
-    hour = F.when(iso, as_int(part(_ISO_TIME, 4), 0)).when(us, as_int(part(_US_TIME, 4), 0))
-    minute = F.when(iso, as_int(part(_ISO_TIME, 5), 0)).when(us, as_int(part(_US_TIME, 5), 0))
-    second = F.when(iso, as_int(part(_ISO_TIME, 6), 0)).otherwise(F.lit(0))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
+    normalized = (
+        F.when(text.rlike(_ISO_DATE_TIME), text)
+        .when(text.rlike(_US_DATE_TIME), F.regexp_replace(text, _US_DATE_TIME, "$3-$1-$2 $4:$5:00"))
+        .when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
+    )
+    return normalized.try_cast("timestamp_ntz")
 
 
 def to_text(c: Column | str) -> Column:

@@ -24,51 +24,33 @@ class LoadStep:
     rejected: DataFrame
 
 
-def key_checked(df: DataFrame, key: str) -> LoadStep:
-    """Collapse repeated rows, then reject null keys and keys held by several rows.
+def load_step(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> LoadStep:
+    """Key and reference checks of one cleaned table against already loaded parents."""
+    return split_checked(checked_rows(df, table, parents), df.columns)
 
-    Key counts come from a grouped count (a partial aggregate, so a key held by a third of the
-    rows is still counted map-side); only the shared keys are joined back.
-    """
+
+def checked_rows(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct row of the cleaned table with ``rule``: null when it loads, else the
+    first rule it breaks. One plan yields both the loaded and the rejected rows."""
+    key = S.PRIMARY_KEYS[table]
     distinct = df.distinct()
     shared = (
         distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
     )
-    with_flag = distinct.join(shared.withColumn("_shared", F.lit(True)), key, "left")
+    tagged = distinct.join(shared.withColumn("_shared", F.lit(True)), key, "left")
     rule = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_shared"), F.lit("duplicate_key"))
-    tagged = with_flag.withColumn("rule", rule).drop("_shared")
-    cols = df.columns
-    return LoadStep(
-        tagged.where(F.col("rule").isNull()).select(*cols),
-        tagged.where(F.col("rule").isNotNull()).select(*cols, "rule"),
-    )
+    for child, column, parent in S.FOREIGN_KEYS:
+        if child != table:
+            continue
+        known = f"_known_{column}"
+        keys = parents[parent].select(F.col(S.PRIMARY_KEYS[parent]).alias(column)).distinct()
+        tagged = tagged.join(keys.withColumn(known, F.lit(True)), column, "left")
+        rule = rule.when(F.col(column).isNotNull() & F.col(known).isNull(), F.lit(f"unknown_{column}"))
+    return tagged.select(*df.columns, rule.alias("rule"))
 
 
-def reference_checked(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> LoadStep:
-    """Reject rows whose non-null ``column`` names no ``parent_key`` of ``parent``."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct().withColumn("_known", F.lit(True))
-    tagged = df.join(keys, column, "left").withColumn(
-        "rule", F.when(F.col(column).isNotNull() & F.col("_known").isNull(), F.lit(f"unknown_{column}"))
-    )
-    cols = df.columns
+def split_checked(checked: DataFrame, columns: list[str]) -> LoadStep:
     return LoadStep(
-        tagged.where(F.col("rule").isNull()).select(*cols),
-        tagged.where(F.col("rule").isNotNull()).select(*cols, "rule"),
+        checked.where(F.col("rule").isNull()).select(*columns),
+        checked.where(F.col("rule").isNotNull()).select(*columns, "rule"),
     )
-
-
-def load_step(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> LoadStep:
-    """Key and reference checks of one cleaned table against already loaded parents."""
-    step = key_checked(df, S.PRIMARY_KEYS[table])
-    rejected = [step.rejected]
-    loaded = step.loaded
-    for child, column, parent in S.FOREIGN_KEYS:
-        if child != table:
-            continue
-        ref = reference_checked(loaded, column, parents[parent], S.PRIMARY_KEYS[parent])
-        loaded = ref.loaded
-        rejected.append(ref.rejected)
-    out = rejected[0]
-    for r in rejected[1:]:
-        out = out.unionByName(r)
-    return LoadStep(loaded, out)

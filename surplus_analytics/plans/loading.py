@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators.cleaning import clean_table
-from ..operators.loading import load_step
+from ..operators.loading import checked_rows, split_checked
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
 from ..sources.snapshots import SnapshotStore
@@ -58,14 +58,16 @@ def _count(df: DataFrame):
 def load_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], store: SnapshotStore) -> DataFrame:
     """Load cleaned tables parents first into ``store`` and report counts per table.
 
-    Each loaded table is written and read back before its children are checked against it,
-    so a child's plan starts at its parent's files. The four tables are published together.
+    Each table's rows are checked in one plan and written once with the broken rule; the
+    loaded and rejected rows are split from those files, and each loaded table is read back
+    before its children are checked against it. The four tables are published together.
     """
     stage = store.begin()
     loaded: dict[str, DataFrame] = {}
     reports = []
     for table in S.CORE_TABLES:
-        step = load_step(cleaned[table], table, loaded)
+        checked = stage.scratch(f"{table}_checked", checked_rows(cleaned[table], table, loaded))
+        step = split_checked(checked, cleaned[table].columns)
         loaded[table] = stage.write(table, step.loaded)
         rejected = stage.quarantine(table, step.rejected)
         n_read, n_loaded, n_rejected = _count(cleaned[table]), _count(loaded[table]), _count(rejected)

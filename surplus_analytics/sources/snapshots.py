@@ -132,6 +132,13 @@ class Stage:
         self.paths[name] = path
         return self.store.spark.read.parquet(path)
 
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result that several outputs of this version derive from and
+        return it read back; it is never published."""
+        path = f"{self.store.root}/scratch/{name}/{self.tag}"
+        df.write.parquet(path)
+        return self.store.spark.read.parquet(path)
+
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.store.root}/quarantine/{name}/{self.tag}"
         df.write.parquet(path)

@@ -1,6 +1,9 @@
 """Physical plans stay native and shuffle-aware: no Python UDFs, no Cartesian products,
 top-k without a full sort, filters pushed into the Parquet scans."""
 
+import contextlib
+import io
+
 import pytest
 
 from surplus_analytics.operators import analyses as A
@@ -18,7 +21,11 @@ REPORTS = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -43,9 +50,7 @@ def test_top_k_does_not_sort_everything(spark, small_dir):
 def test_search_filters_reach_the_scan(spark, small_dir):
     t = read_tables(spark, small_dir)
     text = plan_text(L.filtered_listings(t, city="Ashford", food_type="Vegan", provider="Corner Market"))
-    assert "PushedFilters: [IsNotNull(location), IsNotNull(food_type), EqualTo(location,Ashford)" in text or (
-        "EqualTo(location,Ashford)" in text and "EqualTo(food_type,Vegan)" in text
-    )
+    assert "EqualTo(location,Ashford)" in text and "EqualTo(food_type,Vegan)" in text
     assert "EqualTo(name,Corner Market)" in text
 
 
@@ -58,7 +63,7 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_claims_are_aggregated_before_joining(spark, small_dir):
     t = read_tables(spark, small_dir)
     plan = plan_text(A.successful_claims_by_provider(t))
-    # The claims scan feeds a partial aggregate, not a join.
-    claims_scan = plan.index("claims.parquet") if "claims.parquet" in plan else -1
-    assert claims_scan > 0
-    assert "HashAggregate" in plan
+    # The completed-claims filter reaches the claims scan, which reads two columns only.
+    assert "EqualTo(status,Completed)" in plan
+    assert "ReadSchema: struct<food_id:bigint,status:string>" in plan
+    assert "partial_count(1)" in plan
