@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -171,13 +173,6 @@ def _numeric_summary(df: DataFrame, table: str, num_cols: list[str], exact: bool
     if not num_cols:
         return None
     probs = [0.25, 0.5, 0.75]
-
-    def quartiles(c: str) -> Column:
-        x = F.col(c).cast("double")
-        if exact:
-            return F.percentile(x, F.array(*[F.lit(p) for p in probs]))
-        return F.percentile_approx(x, F.array(*[F.lit(p) for p in probs]), accuracy)
-
     aggs, structs = [], []
     for i, c in enumerate(num_cols):
         x = F.col(c).cast("double")
@@ -187,8 +182,9 @@ def _numeric_summary(df: DataFrame, table: str, num_cols: list[str], exact: bool
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
-            quartiles(c).alias(f"q{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, F.array(*[F.lit(p) for p in probs]), accuracy).alias(f"q{i}"))
         structs.append(
             F.struct(
                 F.lit(table).alias("table_name"),
@@ -200,13 +196,25 @@ def _numeric_summary(df: DataFrame, table: str, num_cols: list[str], exact: bool
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"std{i}").alias("std"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].cast("double").alias("p25"),
-                F.col(f"q{i}")[1].cast("double").alias("p50"),
-                F.col(f"q{i}")[2].cast("double").alias("p75"),
+                *(
+                    [F.col(f"q{i}")[k].cast("double").alias(name) for k, name in enumerate(("p25", "p50", "p75"))]
+                    if not exact
+                    else [F.lit(None).cast("double").alias(name) for name in ("p25", "p50", "p75")]
+                ),
                 F.col(f"max{i}").alias("max"),
             )
         )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    summary = df.agg(*aggs).select(F.inline(F.array(*structs)))
+    if not exact:
+        return summary
+    # Exact quartiles come from a distributed selection; the result is one small row per column.
+    quartiles = exact_quantiles(df, num_cols, tuple(probs))
+    rows = [(c, *quartiles[c]) for c in num_cols]
+    q = df.sparkSession.createDataFrame(rows, "column_name STRING, q25 DOUBLE, q50 DOUBLE, q75 DOUBLE")
+    return summary.drop("p25", "p50", "p75").join(q, "column_name").select(
+        "table_name", "column_name", "count", "unique", "top", "freq", "mean", "std", "min",
+        F.col("q25").alias("p25"), F.col("q50").alias("p50"), F.col("q75").alias("p75"), "max",
+    )
 
 
 def describe_columns(tables: dict[str, DataFrame], exact: bool = True, accuracy: int = 10000) -> DataFrame:
@@ -215,9 +223,10 @@ def describe_columns(tables: dict[str, DataFrame], exact: bool = True, accuracy:
     Numbers: count, mean, sample standard deviation, min, max and quartiles by linear
     interpolation between order statistics. Text (and anything else): count, distinct values,
     the most frequent value (ties to the smallest by code point) and its frequency.
-    With ``exact=False`` quartiles come from ``percentile_approx`` (rank error about
-    1/``accuracy`` of the count), which keeps a bounded sketch per task instead of every
-    distinct value; use it on key-like columns at scale.
+    Exact quartiles come from ``quantiles.exact_quantiles``, a few distributed passes that
+    never gather a column's distinct values in one place. With ``exact=False`` quartiles come
+    from ``percentile_approx`` in the same single pass (rank error about 1/``accuracy`` of the
+    count), which is cheaper still.
     """
     fields = [f.strip() for f in DESCRIBE_FIELDS.split(",")]
     frames = []

@@ -66,3 +66,22 @@ def test_all_null_column_has_zero_count(spark):
 def test_duplicate_count_treats_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a"), (2, "a"), (2, "a")], "k BIGINT, v STRING")
     assert P.duplicate_count({"t": df}).first().duplicate_rows == 3
+
+
+def test_exact_quantiles_match_interpolation_with_heavy_duplicates(spark):
+    from surplus_analytics.operators.quantiles import exact_quantiles
+
+    # Made-up values: one value holds a third of the rows, others spread out, some nulls.
+    values = [7] * 3000 + list(range(6000)) + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x BIGINT").repartition(4)
+    got = exact_quantiles(df, ["x"], (0.25, 0.5, 0.75), accuracy=100, max_rows=50)["x"]
+    ordered = sorted(v for v in values if v is not None)
+    n = len(ordered)
+
+    def interpolate(p):
+        h = (n - 1) * p
+        lo = int(h)
+        hi = min(lo + 1, n - 1)
+        return ordered[lo] + (h - lo) * (ordered[hi] - ordered[lo])
+
+    assert got == [interpolate(p) for p in (0.25, 0.5, 0.75)]
