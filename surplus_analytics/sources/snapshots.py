@@ -25,7 +25,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -45,37 +44,36 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
-
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        self._log: list[tuple] | None = None
+
+    def commits(self) -> list[tuple]:
+        """The commit log: (table_name, path, version, batch_id, max_seq) rows. It is read from
+        the folder once and then kept up to date by this store's own commits."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+                self._log = [tuple(r) for r in rows]
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._log = []
+        return self._log
 
     def head(self) -> tuple[int, int | None, int | None]:
         """(newest committed version, its micro-batch id, its highest applied seq); version 0
         before the first commit."""
-        commits = self.commits()
-        if commits is None:
-            return 0, None, None
-        row = commits.agg(
-            F.max("version"), F.max_by("batch_id", "version"), F.max_by("max_seq", "version")
-        ).first()
-        if row is None or row[0] is None:
+        log = self.commits()
+        if not log:
             return 0, None, None
-        return int(row[0]), row[1], row[2]
+        newest = max(log, key=lambda r: r[2])
+        return newest[2], newest[3], newest[4]
 
     def version(self) -> int:
         return self.head()[0]
 
     def path_of(self, table: str) -> str | None:
-        commits = self.commits()
-        if commits is None:
-            return None
-        row = commits.where(F.col("table_name") == table).agg(F.max_by("path", "version")).first()
-        return row[0] if row else None
+        rows = [r for r in self.commits() if r[0] == table]
+        return max(rows, key=lambda r: r[2])[1] if rows else None
 
     def read(self, table: str) -> DataFrame:
         """The newest committed snapshot of ``table``, else its base table."""
@@ -148,4 +146,5 @@ class Stage:
         rows = [(n, p, self.version, self.batch_id, self.max_seq) for n, p in self.paths.items()]
         record = self.store.spark.createDataFrame(rows, COMMIT_SCHEMA)
         record.coalesce(1).write.json(f"{self.store.root}/_commits/{self.tag}")
+        self.store.commits().extend(rows)
         return self.version
