@@ -9,6 +9,7 @@ they should be reported.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -229,12 +230,18 @@ def describe_columns(tables: dict[str, DataFrame], exact: bool = True, accuracy:
     count), which is cheaper still.
     """
     fields = [f.strip() for f in DESCRIBE_FIELDS.split(",")]
-    frames = []
-    for name, df in tables.items():
+
+    def summarise(item: tuple[str, DataFrame]) -> list[DataFrame]:
+        name, df = item
         nums = [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
         texts = [f.name for f in df.schema.fields if not _is_numeric(f.dataType)]
         parts = [_numeric_summary(df, name, nums, exact, accuracy), _text_summary(df, name, texts)]
-        frames += [p.select(*fields) for p in parts if p is not None]
+        return [p.select(*fields) for p in parts if p is not None]
+
+    # Exact quartiles run a few small jobs per table; the tables are independent, so their
+    # jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        frames = [f for parts in pool.map(summarise, tables.items()) for f in parts]
     return _union(frames)
 
 

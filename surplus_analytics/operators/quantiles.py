@@ -126,17 +126,28 @@ def exact_quantiles(
     """
     if not columns:
         return {}
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+    # First pass: counts, plus sketch bounds a little below and above each quantile.
+    margin = 3.0 / accuracy
+    edges = sorted({min(max(q, 0.0), 1.0) for p in probs for q in (p - margin, p + margin)})
+    first = df.agg(
+        *[F.count(c).alias(c) for c in columns],
+        *[F.percentile_approx(c, F.array(*[F.lit(q) for q in edges]), accuracy).alias(f"e_{c}") for c in columns],
+    ).first()
+    counts = {c: first[c] for c in columns}
     targets: dict[tuple[str, int], _Target] = {}
     for c in columns:
         n = counts[c]
+        bounds = dict(zip(edges, first[f"e_{c}"] or []))
         for p in probs:
             if n == 0:
                 continue
             h = (n - 1) * p
+            low = bounds.get(min(max(p - margin, 0.0), 1.0))
+            high = bounds.get(min(max(p + margin, 0.0), 1.0))
             for r in {math.floor(h), math.ceil(h)}:
-                targets.setdefault((c, r), _Target(c, r, total=n, inside=n))
+                targets.setdefault((c, r), _Target(c, r, total=n, low=low, high=high, inside=n))
     active = list(targets.values())
+    _recount(df, active)
     for _ in range(max_rounds):
         # A bracket the sketch cannot narrow any more holds few distinct values, each repeated
         # many times, so reading it per distinct value stays small.
