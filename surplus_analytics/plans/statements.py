@@ -1,4 +1,4 @@
-"""Reference statements of what the jobs return, in DuckDB's SQL dialect.
+"""Statements of what the jobs return, in DuckDB's SQL dialect.
 
 Each ``sql/<name>.sql`` file states one job's result over tables registered under their own
 names. The tests run them in DuckDB, an engine independent of Spark, and compare.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 

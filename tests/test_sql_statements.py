@@ -6,9 +6,9 @@ repeated keys.
 
 import pytest
 
-from oracle import compare, duck_connection
+from sql_check import compare, duck_connection
 from surplus_analytics.plans import loading, maintenance, quality, reporting, workflows
-from surplus_analytics.plans.statements import available, reference_sql
+from surplus_analytics.plans.statements import available, expected_sql
 from surplus_analytics.streaming import jobs as streaming_jobs
 
 MODULES = (reporting, quality, maintenance, loading, workflows, streaming_jobs)
@@ -34,4 +34,4 @@ def test_every_statement_has_a_job():
 def test_job_matches_statement(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     con = duck_connection(data_dir)
-    assert compare(job(name)(spark, data_dir), con, reference_sql(name)) is None
+    assert compare(job(name)(spark, data_dir), con, expected_sql(name)) is None

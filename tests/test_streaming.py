@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import spark_rows
+from sql_check import spark_rows
 from surplus_analytics import schema as S
 from surplus_analytics.functions import parse_claim_time
 from surplus_analytics.operators import analyses as A
