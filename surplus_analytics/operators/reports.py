@@ -196,3 +196,28 @@ def monthly_supply_by_food_type(t: Tables) -> DataFrame:
         .groupBy("expiry_month", "food_type")
         .agg(F.count(F.lit(1)).alias("listings"), F.sum("quantity").alias("total_quantity"))
     )
+
+
+def receiver_type_demand(t: Tables) -> DataFrame:
+    """Per receiver type as stored (null a group): receivers, their claim rows, completed
+    claim rows and the completed share, to see which kinds of receivers the food reaches."""
+    per_receiver = (
+        t.claims.where(F.col("receiver_id").isNotNull())
+        .groupBy("receiver_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_claims"),
+            F.count_if(F.col("status") == COMPLETED).alias("n_completed"),
+        )
+    )
+    return (
+        t.receivers.select("receiver_id", "type")
+        .join(per_receiver, "receiver_id", "left")
+        .groupBy("type")
+        .agg(
+            F.count(F.lit(1)).alias("receivers"),
+            F.coalesce(F.sum("n_claims"), F.lit(0)).cast("long").alias("claims"),
+            F.coalesce(F.sum("n_completed"), F.lit(0)).cast("long").alias("completed"),
+        )
+        .withColumn("completed_pct", round_percentage("completed", "claims"))
+        .orderBy(F.desc("claims"), F.asc_nulls_last("type"))
+    )

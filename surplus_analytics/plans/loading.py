@@ -19,8 +19,9 @@ from ..operators.cleaning import clean_table
 from ..operators.loading import checked_rows, split_checked
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
+from ..sources.csv_io import load_typed_csv, write_clean_csv
 from ..sources.snapshots import SnapshotStore
-from ..sources.tables import read_table
+from ..sources.tables import Tables, read_table
 
 
 def clean_store(spark: SparkSession) -> SnapshotStore:
@@ -101,3 +102,21 @@ def seed_tables_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_database(spark, database, new_run_folder(spark, "catalog"))
     sources = {t: read_table(spark, data_dir, t) for t in S.CORE_TABLES}
     return seed_if_empty(spark, sources, database)
+
+
+def export_clean_csv(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
+    """Clean the four raw tables and write each as CSV under ``folder`` with the clean file
+    names; ``folder`` must not hold them yet. Returns the written paths by table."""
+    paths = {}
+    for table in S.CORE_TABLES:
+        path = f"{folder.rstrip('/')}/{S.CLEAN_CSV_NAMES[table]}"
+        write_clean_csv(clean_table(table, read_table(spark, data_dir, table)), path)
+        paths[table] = path
+    return paths
+
+
+def read_clean_csv(spark: SparkSession, folder: str) -> Tables:
+    """The four clean CSV exports of ``folder`` read into their typed schemas."""
+    return Tables(
+        *(load_typed_csv(spark, t, f"{folder.rstrip('/')}/{S.CLEAN_CSV_NAMES[t]}") for t in S.CORE_TABLES)
+    )

@@ -154,6 +154,10 @@ def over_claimed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.over_claimed_listings(read_tables(spark, data_dir))
 
 
+def receiver_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.receiver_type_demand(read_tables(spark, data_dir))
+
+
 def monthly_supply_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_supply_by_food_type(read_tables(spark, data_dir))
 

@@ -7,6 +7,7 @@ summary of what each step produced (rows per result), computed from the written
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +36,30 @@ SAMPLE_PROVIDER = {
 }
 SAMPLE_CITY_UPDATE = "UpdatedCity"
 
+# Result writes submitted at the same time.
+WRITERS = 4
+
 
 def _write_all(spark: SparkSession, folder: str, step: str, results: dict[str, DataFrame]) -> DataFrame:
-    """Write every result to ``folder/<name>`` and summarise rows per result."""
-    summaries = []
-    for name, df in results.items():
-        path = f"{folder}/{name}"
-        df.write.parquet(path)
-        summaries.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(step).alias("step"), F.lit(name).alias("name"), "rows"
-            )
+    """Write every result to ``folder/<name>`` and summarise rows per result.
+
+    The results are independent, so their write jobs are submitted a few at a time; Spark
+    schedules their tasks side by side.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        df.write.parquet(f"{folder}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        written = list(pool.map(write, results.items()))
+    summaries = [
+        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(step).alias("step"), F.lit(name).alias("name"), "rows"
         )
+        for name in written
+    ]
     return reduce(DataFrame.unionByName, summaries)
 
 

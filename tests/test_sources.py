@@ -73,3 +73,18 @@ def test_snapshot_store_publishes_only_committed_versions(spark):
     assert store.version() == 1 and store.read(S.PROVIDERS).count() == 2
     store.commit({S.CLAIMS: t.claims.limit(2)})
     assert store.read(S.PROVIDERS).count() == 2 and store.read(S.CLAIMS).count() == 2
+
+
+def test_clean_csv_exports_round_trip(spark, odd_dir):
+    from surplus_analytics.plans.loading import export_clean_csv, read_clean_csv
+    from surplus_analytics.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="exports-")
+    paths = export_clean_csv(spark, odd_dir, folder)
+    assert sorted(paths) == sorted(S.CORE_TABLES)
+    back = read_clean_csv(spark, folder)
+    for name in S.CORE_TABLES:
+        expected = clean_table(name, read_table(spark, odd_dir, name))
+        got = back.get(name)
+        assert got.schema == S.TYPED_SCHEMAS[name]
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
