@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import parse_claim_time, parse_expiry, ranked, round_percentage
+from ..functions import parse_claim_time, parse_expiry, ranked, round_percentage, round_ratio
 from ..schema import CANCELLED, COMPLETED, PENDING
 from ..sources.tables import Tables
 from .analyses import DateLike, as_date, claim_counts_by_food, unclaimed_rows
@@ -221,3 +221,40 @@ def receiver_type_demand(t: Tables) -> DataFrame:
         .withColumn("completed_pct", round_percentage("completed", "claims"))
         .orderBy(F.desc("claims"), F.asc_nulls_last("type"))
     )
+
+
+def claim_timing_by_food_type(t: Tables) -> DataFrame:
+    """How close to expiry food is rescued, per listing food type (null a group).
+
+    Over (completed claim, listing) pairs of equal food_id where both the claim time and the
+    expiry are readable: completed_claims = pairs, avg_days_to_expiry = mean of expiry date
+    minus claim date in days (rounded from the exact fraction), after_expiry = pairs claimed
+    after the lot's expiry date. Claims are first counted per (food_id, claim date), so the
+    join carries one row per lot and day instead of one per claim.
+    """
+    per_day = (
+        t.claims.where((F.col("status") == COMPLETED) & F.col("food_id").isNotNull())
+        .select("food_id", F.to_date(parse_claim_time("timestamp")).alias("claim_date"))
+        .where(F.col("claim_date").isNotNull())
+        .groupBy("food_id", "claim_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    lots = t.food_listings.select("food_id", "food_type", parse_expiry("expiry_date").alias("expiry")).where(
+        F.col("expiry").isNotNull()
+    )
+    days = F.datediff("expiry", "claim_date")
+    return (
+        per_day.join(lots, "food_id")
+        .groupBy("food_type")
+        .agg(
+            F.sum("n").cast("long").alias("completed_claims"),
+            F.sum(F.col("n") * days).alias("_day_sum"),
+            F.sum(F.when(days < 0, F.col("n")).otherwise(0)).cast("long").alias("after_expiry"),
+        )
+        .select(
+            "food_type",
+            "completed_claims",
+            round_ratio("_day_sum", "completed_claims").alias("avg_days_to_expiry"),
+            "after_expiry",
+        )
+    )

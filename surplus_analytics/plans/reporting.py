@@ -158,6 +158,10 @@ def receiver_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.receiver_type_demand(read_tables(spark, data_dir))
 
 
+def claim_timing_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.claim_timing_by_food_type(read_tables(spark, data_dir))
+
+
 def monthly_supply_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_supply_by_food_type(read_tables(spark, data_dir))
 
