@@ -35,13 +35,20 @@ WATERMARK = "5 days"
 
 
 def read_table_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    file_glob: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A table's Parquet files in ``folder`` as a stream, with the table's declared schema.
 
-    ``file_glob`` picks the table's files among others in the folder (e.g. "claims.parquet").
+    ``file_glob`` picks the table's files among others in the folder (e.g. "claims.parquet");
+    ``files_per_trigger`` caps the files of one micro-batch (no cap by default).
     """
-    reader = spark.readStream.schema(S.RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(S.RAW_SCHEMAS[table])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

@@ -44,7 +44,7 @@ def test_claim_streams_resume_after_restart(spark, data_root, claims_feed):
     root = tempfile.mkdtemp(prefix="stream-")
 
     def run():
-        stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet")
+        stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet", files_per_trigger=1)
         return (
             SS.run_status_counts(stream, f"{root}/status"),
             SS.run_distinct_claims(stream, f"{root}/distinct"),
@@ -75,7 +75,7 @@ def test_hourly_counts_over_several_batches(spark, data_root):
     n = arrow.num_rows
     folder = tempfile.mkdtemp(prefix="hourly-feed-")
     write_parts(arrow, folder, "claims", [(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)])
-    stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet")
+    stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet", files_per_trigger=1)
     store = SS.run_hourly_counts(stream, tempfile.mkdtemp(prefix="stream-"))
     assert store.version() == 3
     assert same_rows(store.read("hourly_claim_counts"), hourly_expected(claims))
@@ -90,7 +90,7 @@ def test_hourly_counts_keep_rows_within_the_lateness_bound(spark):
     for i, part in enumerate([first, second]):
         spark.createDataFrame(part, S.RAW_SCHEMAS[S.CLAIMS]).toPandas().to_parquet(f"{folder}/claims-{i}.parquet")
         time.sleep(1.1)
-    stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet")
+    stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet", files_per_trigger=1)
     got = SS.run_hourly_counts(stream, tempfile.mkdtemp(prefix="stream-")).read("hourly_claim_counts")
     hours = {(r.window_start.day, r.window_start.hour): (r.claims, r.completed) for r in got.collect()}
     hours.pop((11, 9), None)
@@ -101,7 +101,7 @@ def test_provider_totals_stream(spark, data_root, claims_feed):
     folder, _, _ = claims_feed
     root = tempfile.mkdtemp(prefix="stream-")
     t = read_tables(spark, f"{data_root}/odd")
-    stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet")
+    stream = SS.read_table_stream(spark, folder, S.CLAIMS, "claims-*.parquet", files_per_trigger=1)
     store = SS.run_completed_by_provider(stream, t.food_listings, t.providers, root)
     got = store.read("successful_claims_by_provider")
     whole = t.replace(claims=spark.read.parquet(*[f"{folder}/{f}" for f in sorted(os.listdir(folder))]))
@@ -117,7 +117,7 @@ def test_change_feed_out_of_seq_order_equals_batch(spark, data_root):
     write_parts(changes, folder, "changes", [(n // 2, 3 * n // 4), (0, n // 2), (3 * n // 4, n)])
     t = read_tables(spark, data_dir)
     allowed = read_allowed_values(spark, data_dir)
-    feed = SS.read_table_stream(spark, folder, S.LISTING_CHANGES, "changes-*.parquet")
+    feed = SS.read_table_stream(spark, folder, S.LISTING_CHANGES, "changes-*.parquet", files_per_trigger=1)
     store = SC.merge_feed(feed, t, SC.listing_applier(allowed), SC.LISTING_TABLES, tempfile.mkdtemp(prefix="merge-"))
     whole = spark.read.parquet(f"{data_dir}/listing_changes.parquet")
     expected = M.apply_listing_changes(t, whole, allowed)
