@@ -5,8 +5,8 @@ of the earlier ones. Rows for different keys never interact, so the sequential f
 by key and becomes set operations:
 
 * whether a key exists just before a row is the last earlier insert/upsert (exists) or delete
-  (gone) of that key, else whether the stored table holds it: a running ``last`` over a
-  window partitioned by key and ordered by ``seq``;
+  (gone) of that key, else whether the stored table holds it: a running ``last`` per key in
+  ``seq`` order, computed as a blocked prefix scan so that no key sits in one task;
 * the final content of a key is set by its last accepted insert, upsert or delete
   (``max_by`` on ``seq``), and a field update (``set_city``, ``set_quantity``) counts only when
   it comes after that row;
@@ -70,6 +70,47 @@ def _reason(rules: dict[str, Column]) -> Column:
     return F.when(F.size(names) > 0, F.concat_ws(",", names))
 
 
+# Rows of one key are scanned in blocks of this many consecutive seq values, so a key that
+# holds a large share of a batch is still spread over many tasks.
+SEQ_BLOCK = 4096
+
+
+def with_existence(changes: DataFrame, key: str, block: int = SEQ_BLOCK) -> DataFrame:
+    """Add ``_exists_before``: whether the key exists just before each row, as far as earlier
+    rows of the batch tell (insert or upsert: yes; delete: no); null when no earlier row of
+    the key sets it, so the stored table decides.
+
+    This is a running "last non-null" per key, computed as a two-level prefix scan: within
+    each (key, seq block) by a window of bounded size, and across blocks by a window over one
+    summary row per block. No window partition holds more than ``block`` rows of a key.
+    """
+    setter = F.when(F.col("op").isin(*WRITE_OPS), F.lit(True)).when(F.col("op") == "delete", F.lit(False))
+    rows = changes.withColumn("_block", F.floor(F.col("seq") / block)).withColumn("_set", setter)
+    earlier_in_block = (
+        Window.partitionBy(key, "_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = rows.withColumn("_local", F.last("_set", ignorenulls=True).over(earlier_in_block))
+    blocks = (
+        rows.where(F.col("_set").isNotNull())
+        .groupBy(key, "_block")
+        .agg(F.max_by("_set", "seq").alias("_block_last"))
+    )
+    # One row per (key, block); a block without a setter carries the last one of earlier blocks.
+    earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.select(key, "_block")
+        .distinct()
+        .join(blocks, [key, "_block"], "left")
+        .withColumn("_carry", F.last("_block_last", ignorenulls=True).over(earlier_blocks))
+        .select(key, "_block", "_carry")
+    )
+    return (
+        rows.join(carried, [key, "_block"], "left")
+        .withColumn("_exists_before", F.coalesce(F.col("_local"), F.col("_carry")))
+        .drop("_block", "_set", "_local", "_carry")
+    )
+
+
 def fold_changes(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> ChangeResult:
     """Apply statically valid change rows to ``stored`` in ``seq`` order, per key.
 
@@ -82,14 +123,10 @@ def fold_changes(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> Cha
     payload = [c for c in cols if c != key]
 
     present = stored.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
-    setter = F.when(F.col("op").isin(*WRITE_OPS), F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    earlier = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     ordered = (
-        changes.join(present, key, "left")
-        .withColumn(
-            "_exists_before",
-            F.coalesce(F.last(setter, ignorenulls=True).over(earlier), F.col("_stored"), F.lit(False)),
-        )
+        with_existence(changes, key)
+        .join(present, key, "left")
+        .withColumn("_exists_before", F.coalesce(F.col("_exists_before"), F.col("_stored"), F.lit(False)))
         .withColumn("_accepted", ~((F.col("op") == "insert") & F.col("_exists_before")))
     )
     rejected = ordered.where(~F.col("_accepted")).select(

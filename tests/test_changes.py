@@ -150,3 +150,29 @@ def test_delete_then_insert_exists(spark):
     assert rows[3].name == "Bistro Two" and rows[3].city is None
     # The delete cascaded into provider 3's listings and their claims (none here).
     assert sorted(r.food_id for r in result.tables[S.FOOD_LISTINGS].collect()) == [1, 2, 3, 6]
+
+
+def test_existence_scan_is_the_same_for_any_block_size(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    ops = st.sampled_from(["insert", "upsert", "delete", "set_city"])
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(st.integers(1, 3), ops), min_size=1, max_size=30))
+    def check(rows):
+        # Made-up batches: a few keys, ops in seq order 1..n.
+        data = [(seq, op, key) for seq, (key, op) in enumerate(rows, start=1)]
+        df = spark.createDataFrame(data, "seq BIGINT, op STRING, provider_id BIGINT")
+        small = {r.seq: r._exists_before for r in M.with_existence(df, "provider_id", block=2).collect()}
+        large = {r.seq: r._exists_before for r in M.with_existence(df, "provider_id", block=10**9).collect()}
+        expected, last = {}, {}
+        for seq, op, key in data:
+            expected[seq] = last.get(key)
+            if op in ("insert", "upsert"):
+                last[key] = True
+            elif op == "delete":
+                last[key] = False
+        assert small == expected and large == expected
+
+    check()
