@@ -122,7 +122,9 @@ def fold_changes(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> Cha
     key, cols = spec.key, spec.columns
     payload = [c for c in cols if c != key]
 
-    present = stored.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
+    # Stored keys the batch mentions: a semi join keeps the stored table on the probe side.
+    mentioned = changes.select(key).where(F.col(key).isNotNull()).distinct()
+    present = stored.select(key).join(mentioned, key, "left_semi").distinct().withColumn("_stored", F.lit(True))
     ordered = (
         with_existence(changes, key)
         .join(present, key, "left")

@@ -40,9 +40,19 @@ def with_allowed_flag(df: DataFrame, column: str, list_name: str, allowed: DataF
 
 
 def with_known_flag(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: true when ``column`` names an existing parent key."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    keys = keys.withColumn(flag, F.lit(True))
+    """Add boolean ``flag``: true when ``column`` names an existing parent key.
+
+    The parent's keys are first cut down to the ones ``df`` mentions with a semi join, where
+    the small side (the batch's keys) is the one Spark can broadcast; the left join that sets
+    the flag then meets only those keys, never the parent's whole key set.
+    """
+    wanted = df.select(F.col(column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    keys = (
+        parent.select(F.col(parent_key).alias("_parent_key"))
+        .join(wanted, "_parent_key", "left_semi")
+        .distinct()
+        .withColumn(flag, F.lit(True))
+    )
     return (
         df.join(keys, df[column] == keys["_parent_key"], "left")
         .drop("_parent_key")
