@@ -8,7 +8,6 @@ from .parsing import (
     clean_contact,
     parse_claim_time,
     parse_expiry,
-    to_text,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "ranking_order",
     "round_percentage",
     "round_ratio",
-    "to_text",
 ]

@@ -62,8 +62,3 @@ def parse_claim_time(c: Column | str) -> Column:
         .when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
     )
     return normalized.try_cast("timestamp_ntz")
-
-
-def to_text(c: Column | str) -> Column:
-    """Render a value as text: integers in plain decimal."""
-    return _col(c).cast("string")

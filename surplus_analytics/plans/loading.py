@@ -19,7 +19,7 @@ from ..operators.cleaning import clean_table
 from ..operators.loading import checked_rows, split_checked
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
-from ..sources.csv_io import load_typed_csv, write_clean_csv
+from ..sources.csv_io import load_typed_csv, read_raw_csv, write_clean_csv
 from ..sources.snapshots import SnapshotStore
 from ..sources.tables import Tables, read_table
 
@@ -120,3 +120,14 @@ def read_clean_csv(spark: SparkSession, folder: str) -> Tables:
     return Tables(
         *(load_typed_csv(spark, t, f"{folder.rstrip('/')}/{S.CLEAN_CSV_NAMES[t]}") for t in S.CORE_TABLES)
     )
+
+
+def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four raw CSV exports of ``folder`` (``<table>_data.csv``), types inferred, contacts
+    kept as text, column names lower-cased, ready for profiling and cleaning."""
+    from ..operators.cleaning import lowercase_columns
+
+    return {
+        t: lowercase_columns(read_raw_csv(spark, f"{folder.rstrip('/')}/{S.RAW_CSV_NAMES[t]}"))
+        for t in S.CORE_TABLES
+    }

@@ -88,3 +88,21 @@ def test_clean_csv_exports_round_trip(spark, odd_dir):
         got = back.get(name)
         assert got.schema == S.TYPED_SCHEMAS[name]
         assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_raw_exports_profile_like_the_tables(spark, small_dir):
+    from surplus_analytics.operators import profiling as P
+    from surplus_analytics.plans.loading import read_raw_exports
+    from surplus_analytics.sources.tables import read_tables
+
+    folder = tempfile.mkdtemp(prefix="raw-exports-")
+    t = read_tables(spark, small_dir)
+    for name, df in t.items():
+        # Raw exports carry capitalised headers; reading lower-cases them.
+        write_clean_csv(df.toDF(*[c.capitalize() for c in df.columns]), f"{folder}/{S.RAW_CSV_NAMES[name]}")
+    raw = read_raw_exports(spark, folder)
+    assert {n: df.columns for n, df in raw.items()} == {n: df.columns for n, df in t.items()}
+    got = {r.table_name: r.row_count for r in P.table_shapes(raw).collect()}
+    assert got == {r.table_name: r.row_count for r in P.table_shapes(dict(t.items())).collect()}
+    assert dict(raw["claims"].dtypes)["claim_id"] == "bigint"
+    assert dict(raw["providers"].dtypes)["contact"] == "string"
