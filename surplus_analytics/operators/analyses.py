@@ -37,10 +37,15 @@ def as_date(value: DateLike) -> Column:
 # Shared building blocks
 
 
-def claim_counts_by_food(claims: DataFrame) -> DataFrame:
-    """One row per referenced food_id: its claim rows (any status) and completed claim rows."""
+def claim_counts_by_food(t: Tables) -> DataFrame:
+    """One row per referenced food_id: its claim rows (any status) and completed claim rows.
+
+    Uses the bundle's precomputed counts when it carries them.
+    """
+    if t.claims_by_food is not None:
+        return t.claims_by_food
     return (
-        claims.where(F.col("food_id").isNotNull())
+        t.claims.where(F.col("food_id").isNotNull())
         .groupBy("food_id")
         .agg(
             F.count(F.lit(1)).alias("n_claims"),
@@ -49,9 +54,11 @@ def claim_counts_by_food(claims: DataFrame) -> DataFrame:
     )
 
 
-def claimed_food_ids(claims: DataFrame) -> DataFrame:
+def claimed_food_ids(t: Tables) -> DataFrame:
     """Distinct food_ids named by any claim row, whatever its status or time."""
-    return claims.select("food_id").where(F.col("food_id").isNotNull()).distinct()
+    if t.claims_by_food is not None:
+        return t.claims_by_food.select("food_id")
+    return t.claims.select("food_id").where(F.col("food_id").isNotNull()).distinct()
 
 
 def listings_with_expiry(listings: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def listings_with_expiry(listings: DataFrame) -> DataFrame:
 
 def unclaimed_rows(t: Tables) -> DataFrame:
     """Listing rows no claim row refers to, with expiry parsed to a date."""
-    return listings_with_expiry(t.food_listings).join(claimed_food_ids(t.claims), "food_id", "left_anti")
+    return listings_with_expiry(t.food_listings).join(claimed_food_ids(t), "food_id", "left_anti")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -145,7 +152,7 @@ def claims_per_food_item(t: Tables, limit: int | None = None) -> DataFrame:
 
     A listing stored twice counts its claims twice, as a join of the two tables would.
     """
-    counts = claim_counts_by_food(t.claims).select("food_id", "n_claims")
+    counts = claim_counts_by_food(t).select("food_id", "n_claims")
     out = (
         t.food_listings.select("food_id", "food_name")
         .join(counts, "food_id", "left")
@@ -161,11 +168,17 @@ def successful_claims_by_provider(t: Tables, limit: int | None = None) -> DataFr
     Completed claims are counted per food_id, joined to listings and summed per provider_id
     before the provider names are attached, so no join ever carries raw claim rows.
     """
-    completed = (
-        t.claims.where((F.col("status") == COMPLETED) & F.col("food_id").isNotNull())
-        .groupBy("food_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    if t.claims_by_food is not None:
+        completed = t.claims_by_food.where(F.col("n_completed") > 0).select(
+            "food_id", F.col("n_completed").alias("n")
+        )
+    else:
+        # Only completed claims are read: the status filter reaches the Parquet scan.
+        completed = (
+            t.claims.where((F.col("status") == COMPLETED) & F.col("food_id").isNotNull())
+            .groupBy("food_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
     per_provider = (
         t.food_listings.select("food_id", "provider_id")
         .where(F.col("provider_id").isNotNull())
@@ -228,7 +241,7 @@ def avg_quantity_per_receiver(t: Tables) -> DataFrame:
 
 def claims_by_meal_type(t: Tables, limit: int | None = None) -> DataFrame:
     """Meal types (of the claimed listing) ranked by (claim, listing) pairs, any status."""
-    counts = claim_counts_by_food(t.claims).select("food_id", "n_claims")
+    counts = claim_counts_by_food(t).select("food_id", "n_claims")
     out = (
         t.food_listings.select("food_id", "meal_type")
         .join(counts, "food_id")

@@ -48,7 +48,7 @@ def city_supply_demand(t: Tables) -> DataFrame:
         t.food_listings, "location", listings=F.count(F.lit(1)), listed_quantity=F.sum("quantity")
     )
     claims = side(
-        t.food_listings.select("food_id", "location").join(claim_counts_by_food(t.claims), "food_id"),
+        t.food_listings.select("food_id", "location").join(claim_counts_by_food(t), "food_id"),
         "location",
         claims=F.sum("n_claims").cast("long"),
         completed_claims=F.sum("n_completed").cast("long"),
@@ -70,7 +70,7 @@ def provider_scorecard(t: Tables, as_of: DateLike) -> DataFrame:
     per_listing = (
         t.food_listings.where(F.col("provider_id").isNotNull())
         .select("food_id", "provider_id", "quantity", parse_expiry("expiry_date").alias("expiry"))
-        .join(claim_counts_by_food(t.claims), "food_id", "left")
+        .join(claim_counts_by_food(t), "food_id", "left")
     )
     wasted = F.col("n_claims").isNull() & (F.col("expiry") < as_date(as_of))
     per_provider = per_listing.groupBy("provider_id").agg(
@@ -135,7 +135,7 @@ def fulfilment_rate_by_provider_type(t: Tables) -> DataFrame:
     """Per listing provider type: (claim, listing) pairs, completed pairs and their share."""
     return (
         t.food_listings.select("food_id", "provider_type")
-        .join(claim_counts_by_food(t.claims), "food_id")
+        .join(claim_counts_by_food(t), "food_id")
         .groupBy("provider_type")
         .agg(
             F.sum("n_claims").cast("long").alias("claims"),

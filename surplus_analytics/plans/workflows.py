@@ -168,9 +168,16 @@ def dashboard_views(t: Tables) -> dict[str, DataFrame]:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute and write every dashboard view; returns rows per view."""
+    """Recompute and write every dashboard view; returns rows per view.
+
+    The claims are counted per lot once and written first; the views that need claim counts
+    read those files instead of scanning and aggregating the claims again.
+    """
     folder = new_run_folder(spark, "dashboard")
-    return _write_all(spark, folder, "dashboard", dashboard_views(read_tables(spark, data_dir)))
+    t = read_tables(spark, data_dir)
+    A.claim_counts_by_food(t).write.parquet(f"{folder}/_claims_by_food")
+    t = t.with_claims_by_food(spark.read.parquet(f"{folder}/_claims_by_food"))
+    return _write_all(spark, folder, "dashboard", dashboard_views(t))
 
 
 # An example of a parameterised question: listings and quantity per location for one food

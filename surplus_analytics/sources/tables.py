@@ -25,12 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The four working tables as one bundle."""
+    """The four working tables as one bundle.
+
+    ``claims_by_food`` may hold the claims already counted per food_id (see
+    ``operators.analyses.claim_counts_by_food``), written once and shared by every report of
+    a run instead of re-reading the claims each time. Replacing any table drops it.
+    """
 
     providers: DataFrame
     receivers: DataFrame
     food_listings: DataFrame
     claims: DataFrame
+    claims_by_food: DataFrame | None = None
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -38,6 +44,9 @@ class Tables:
     def replace(self, **changed: DataFrame) -> Tables:
         return Tables(**{n: changed.get(n, self.get(n)) for n in S.CORE_TABLES})
 
+    def with_claims_by_food(self, counts: DataFrame) -> Tables:
+        return Tables(*(self.get(n) for n in S.CORE_TABLES), claims_by_food=counts)
+
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(n, self.get(n)) for n in S.CORE_TABLES]
 

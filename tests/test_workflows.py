@@ -36,3 +36,21 @@ def test_parameterised_query_binds_values(spark, odd_dir):
         pass
     else:
         raise AssertionError("a statement that is not a query must be refused")
+
+
+def test_shared_claim_counts_give_the_same_reports(spark, odd_dir):
+    from surplus_analytics.operators import analyses as A
+    from surplus_analytics.operators import reports as R
+
+    t = read_tables(spark, odd_dir)
+    shared = t.with_claims_by_food(A.claim_counts_by_food(t).checkpoint())
+    for report in (
+        A.claims_per_food_item,
+        A.successful_claims_by_provider,
+        A.claims_by_meal_type,
+        A.unclaimed_listings,
+        R.city_supply_demand,
+        R.fulfilment_rate_by_provider_type,
+    ):
+        plain, reused = report(t), report(shared)
+        assert plain.exceptAll(reused).isEmpty() and reused.exceptAll(plain).isEmpty(), report.__name__
