@@ -54,3 +54,13 @@ def test_shared_claim_counts_give_the_same_reports(spark, odd_dir):
     ):
         plain, reused = report(t), report(shared)
         assert plain.exceptAll(reused).isEmpty() and reused.exceptAll(plain).isEmpty(), report.__name__
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from surplus_analytics.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"providers_per_city", "apply_listing_changes", "stream_distinct_claims", "dashboard_refresh"} <= set(jobs)
+    assert main(["list"]) == 0
+    assert main(["total_listed", small_dir, "--show", "1"]) == 0
+    assert "total_listed" in capsys.readouterr().out
