@@ -176,3 +176,21 @@ def test_existence_scan_is_the_same_for_any_block_size(spark):
         assert small == expected and large == expected
 
     check()
+
+
+def test_rerunning_a_batch_on_the_same_snapshot_gives_the_same_tables(spark, odd_dir):
+    import tempfile
+
+    from surplus_analytics.sources.snapshots import SnapshotStore
+
+    t = read_tables(spark, odd_dir)
+    batch = read_table(spark, odd_dir, S.LISTING_CHANGES)
+    allowed = read_allowed_values(spark, odd_dir)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="rerun-"), base=dict(t.items()))
+    first = store.commit(M.apply_listing_changes(t, batch, allowed).tables)
+    once = {n: store.read(n) for n in (S.FOOD_LISTINGS, S.CLAIMS)}
+    second = store.commit(M.apply_listing_changes(t, batch, allowed).tables)
+    assert (first, second) == (1, 2)
+    for n, df in once.items():
+        again = store.read(n)
+        assert df.exceptAll(again).isEmpty() and again.exceptAll(df).isEmpty()

@@ -124,3 +124,17 @@ def test_change_feed_out_of_seq_order_equals_batch(spark, data_root):
     assert same_rows(store.read(S.FOOD_LISTINGS), expected.tables[S.FOOD_LISTINGS])
     assert same_rows(store.read(S.CLAIMS), expected.tables[S.CLAIMS])
     assert store.version() == 3
+
+
+def test_a_replayed_micro_batch_commits_at_most_once(spark):
+    from surplus_analytics.sources.snapshots import SnapshotStore
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="replay-"))
+    merge = SS._replace_by_key(store, "claim_status_counts", ["status"])
+    updates = spark.createDataFrame([("Pending", 3), (None, 1)], "status STRING, claims BIGINT")
+    merge(updates, 0)
+    merge(updates, 0)  # the same micro-batch again, as after a restart
+    assert store.version() == 1
+    merge(spark.createDataFrame([("Pending", 5)], "status STRING, claims BIGINT"), 1)
+    rows = sorted(map(tuple, store.read("claim_status_counts").collect()), key=str)
+    assert rows == sorted([("Pending", 5), (None, 1)], key=str)
