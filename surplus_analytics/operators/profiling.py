@@ -89,16 +89,35 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([_per_column(df, name, {"null_count": missing}, fields) for name, df in tables.items()])
 
 
+def _distinct_per_column(df: DataFrame, table: str) -> DataFrame:
+    """Exact distinct non-null values of every column, one small aggregation per column.
+
+    Several exact distinct counts in one aggregate make Spark copy every row once per column;
+    with columnar files a per-column aggregate reads just that column, so the same bytes are
+    read without the copies, and the columns' stages run side by side.
+    """
+    return _union(
+        [
+            df.agg(F.count_distinct(field.name).alias("distinct_count")).select(
+                F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "distinct_count"
+            )
+            for field in df.schema.fields
+        ]
+    )
+
+
 def distinct_counts(tables: dict[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """One row per column: distinct non-null values, exact by default.
 
     ``approximate`` uses HyperLogLog++ with relative standard deviation ``rsd`` (the default
-    keeps the error well inside 5%), which needs no shuffle of the values at all. An all-null
-    column gives 0 either way.
+    keeps the error well inside 5%) in a single pass per table that shuffles no values. An
+    all-null column gives 0 either way.
     """
+    if not approximate:
+        return _union([_distinct_per_column(df, name) for name, df in tables.items()])
 
     def distinct(c: str, _t: T.DataType) -> Column:
-        return F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
+        return F.approx_count_distinct(c, rsd)
 
     fields = "table_name, column_name, distinct_count"
     return _union([_per_column(df, name, {"distinct_count": distinct}, fields) for name, df in tables.items()])
@@ -122,15 +141,19 @@ def duplicate_count(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per column: position, type, filled, missing and exact distinct counts, all
-    from a single pass over each table."""
+    """One row per column: position, type, filled, missing and exact distinct counts. Filled
+    and missing counts come from one pass per table, distinct counts from one small
+    aggregation per column."""
     measures = {
         "non_null_count": lambda c, _t: F.count(c),
         "null_count": lambda c, _t: F.count_if(F.col(c).isNull()),
-        "distinct_count": lambda c, _t: F.count_distinct(c),
     }
-    fields = "table_name, position, column_name, data_type, non_null_count, null_count, distinct_count"
-    return _union([_per_column(df, name, measures, fields) for name, df in tables.items()])
+    fields = "table_name, position, column_name, data_type, non_null_count, null_count"
+    counts = _union([_per_column(df, name, measures, fields) for name, df in tables.items()])
+    distinct = _union([_distinct_per_column(df, name) for name, df in tables.items()])
+    return counts.join(distinct, ["table_name", "column_name"]).select(
+        "table_name", "position", "column_name", "data_type", "non_null_count", "null_count", "distinct_count"
+    )
 
 
 DESCRIBE_FIELDS = (
