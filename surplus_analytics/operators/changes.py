@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..session import work_root
 from ..sources.tables import Tables
 from .integrity import claim_change_checks, listing_change_checks, provider_change_checks
 
@@ -64,6 +65,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a batch-sized intermediate into the shared checkpoint folder, so the several
+    steps and writes that read it start from its files instead of recomputing its joins."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _reason(rules: dict[str, Column]) -> Column:
     """Comma-separated names of the rules that hold; null when none does."""
     names = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules.items()]))
@@ -125,7 +133,7 @@ def fold_changes(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> Cha
     # Stored keys the batch mentions: a semi join keeps the stored table on the probe side.
     mentioned = changes.select(key).where(F.col(key).isNotNull()).distinct()
     present = stored.select(key).join(mentioned, key, "left_semi").distinct().withColumn("_stored", F.lit(True))
-    ordered = (
+    ordered = materialize(
         with_existence(changes, key)
         .join(present, key, "left")
         .withColumn("_exists_before", F.coalesce(F.col("_exists_before"), F.col("_stored"), F.lit(False)))
@@ -181,7 +189,7 @@ def _split(checked: DataFrame, rules_by_op: dict[str, dict[str, Column]], column
         reason = F.when(F.col("op") == op, _reason(rules)).otherwise(reason)
     known = F.col("op").isin(*rules_by_op)
     reason = F.when(known, reason).otherwise(F.lit("unknown_op"))
-    tagged = checked.withColumn("reason", reason)
+    tagged = materialize(checked.withColumn("reason", reason))
     valid = tagged.where(F.col("reason").isNull()).select(*columns)
     rejected = tagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
     return valid, rejected
