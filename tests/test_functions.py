@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from surplus_analytics.functions import clean_contact, parse_claim_time, parse_expiry, round_percentage, round_ratio
 
+# Made-up contact texts in the shapes the raw tables use (555 numbers are fictional).
 CONTACTS = [
     ("+1-202-555-0101", "+12025550101"),
     ("(202)555-0102x345", "2025550102x345"),

@@ -37,6 +37,7 @@ def test_csv_keeps_quotes_spaces_and_empty_text(spark):
 
 def test_raw_csv_inference_keeps_contacts_text(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
+    # A made-up raw export: capitalised headers, an NA token and phone numbers as text.
     with open(f"{folder}/providers_data.csv", "w") as fh:
         fh.write("Provider_ID,Name,Contact,Score\n1,A,0012025550101,7\n2,NA,+12025550102,\n3,C,5550103,9\n")
     df = read_raw_csv(spark, f"{folder}/providers_data.csv")
