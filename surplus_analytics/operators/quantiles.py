@@ -147,7 +147,8 @@ def exact_quantiles(
             for r in {math.floor(h), math.ceil(h)}:
                 targets.setdefault((c, r), _Target(c, r, total=n, low=low, high=high, inside=n))
     active = list(targets.values())
-    _recount(df, active)
+    if active:
+        _recount(df, active)
     for _ in range(max_rounds):
         # A bracket the sketch cannot narrow any more holds few distinct values, each repeated
         # many times, so reading it per distinct value stays small.
@@ -158,7 +159,8 @@ def exact_quantiles(
         if not wide:
             break
         _refine(df, wide, accuracy)
-    _finish(df, active)
+    if active:
+        _finish(df, active)
 
     out: dict[str, list[float | None]] = {}
     for c in columns:

@@ -85,3 +85,11 @@ def test_exact_quantiles_match_interpolation_with_heavy_duplicates(spark):
         return ordered[lo] + (h - lo) * (ordered[hi] - ordered[lo])
 
     assert got == [interpolate(p) for p in (0.25, 0.5, 0.75)]
+
+
+def test_describe_handles_all_null_numbers_and_empty_tables(spark):
+    df = spark.createDataFrame([(None, "a"), (None, None)], "q BIGINT, s STRING")
+    out = by_key(P.describe_columns({"t": df}), "column_name")
+    assert out[("q",)]["count"] == 0 and out[("q",)].p50 is None and out[("q",)].mean is None
+    empty = by_key(P.describe_columns({"t": df.limit(0)}), "column_name")
+    assert empty[("q",)]["count"] == 0 and empty[("s",)]["count"] == 0
