@@ -70,15 +70,19 @@ def load_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], store: Snap
         checked = stage.scratch(f"{table}_checked", checked_rows(cleaned[table], table, loaded))
         step = split_checked(checked, cleaned[table].columns)
         loaded[table] = stage.write(table, step.loaded)
-        rejected = stage.quarantine(table, step.rejected)
-        n_read, n_loaded, n_rejected = _count(cleaned[table]), _count(loaded[table]), _count(rejected)
+        stage.quarantine(table, step.rejected)
+        n_read = _count(cleaned[table])
+        counts = checked.agg(
+            F.count_if(F.col("rule").isNull()).alias("rows_loaded"),
+            F.count_if(F.col("rule").isNotNull()).alias("rows_rejected"),
+        )
         reports.append(
-            spark.range(1).select(
+            counts.select(
                 F.lit(table).alias("table_name"),
                 n_read.alias("rows_read"),
-                (n_read - n_rejected - n_loaded).alias("duplicates_removed"),
-                n_rejected.alias("rows_rejected"),
-                n_loaded.alias("rows_loaded"),
+                (n_read - F.col("rows_rejected") - F.col("rows_loaded")).alias("duplicates_removed"),
+                "rows_rejected",
+                "rows_loaded",
             )
         )
     stage.commit()
