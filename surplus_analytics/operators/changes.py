@@ -59,6 +59,7 @@ class ChangeResult:
 
     tables: dict[str, DataFrame]
     rejected: DataFrame
+    deleted: DataFrame | None = None  # keys that a delete row removed from the changed table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -179,7 +180,8 @@ def fold_changes(stored: DataFrame, changes: DataFrame, spec: ChangeSpec) -> Cha
         key, *[F.col(f"_last.{c}").alias(c) for c in payload]
     )
     written = with_update(written, F.col(spec.field) if spec.field else None).select(*cols)
-    return ChangeResult({spec.table: kept.unionByName(written)}, rejected)
+    deleted = accepted.where((F.col("op") == "delete") & F.col("_exists_before")).select(key).distinct()
+    return ChangeResult({spec.table: kept.unionByName(written)}, rejected, deleted)
 
 
 def _split(checked: DataFrame, rules_by_op: dict[str, dict[str, Column]], columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -214,7 +216,8 @@ def apply_provider_changes(
     """Apply provider changes (insert, upsert, set_city, delete with cascade) in seq order.
 
     ``ops`` restricts the batch to some ops, e.g. ``("upsert",)`` for an upsert-only run.
-    Deleting a provider removes the listings naming its id and the claims on those listings.
+    Deleting a provider that exists at that moment removes the listings naming its id and the
+    claims on those listings.
     """
     cols = changes.columns
     checked = provider_change_checks(_only(changes, ops), allowed)
@@ -227,10 +230,9 @@ def apply_provider_changes(
     )
     folded = fold_changes(t.providers, valid, PROVIDER_SPEC)
     tables = dict(folded.tables)
-    deletes = valid.where(F.col("op") == "delete").select("provider_id").distinct()
     if ops is None or "delete" in ops:
-        removed = t.food_listings.join(deletes, "provider_id", "left_semi").select("food_id")
-        tables[S.FOOD_LISTINGS] = t.food_listings.join(deletes, "provider_id", "left_anti").select(
+        removed = t.food_listings.join(folded.deleted, "provider_id", "left_semi").select("food_id")
+        tables[S.FOOD_LISTINGS] = t.food_listings.join(folded.deleted, "provider_id", "left_anti").select(
             *S.columns_of(S.FOOD_LISTINGS)
         )
         tables[S.CLAIMS] = _cascade_from_listings(t.claims, removed)
@@ -259,7 +261,8 @@ def update_provider_city(t: Tables, changes: DataFrame) -> ChangeResult:
 def delete_providers(t: Tables, changes: DataFrame, on_delete: str = "cascade") -> ChangeResult:
     """Delete the providers named by delete rows.
 
-    ``cascade`` also removes the listings naming those ids and the claims on those listings.
+    ``cascade`` also removes these providers' listings and the claims on them. Listings naming an
+    id that no provider has stay.
     ``restrict`` deletes only providers no listing refers to; see ``delete_outcomes``.
     """
     ids = changes.where((F.col("op") == "delete") & F.col("provider_id").isNotNull()).select("provider_id").distinct()
@@ -272,6 +275,7 @@ def delete_providers(t: Tables, changes: DataFrame, on_delete: str = "cascade")
         )
     if on_delete != "cascade":
         raise ValueError(f"on_delete must be 'cascade' or 'restrict', not {on_delete!r}")
+    ids = t.providers.join(ids, "provider_id", "left_semi").select("provider_id").distinct()
     removed = t.food_listings.join(ids, "provider_id", "left_semi").select("food_id")
     return ChangeResult(
         {
@@ -338,7 +342,7 @@ def apply_listing_changes(
     folded = fold_changes(t.food_listings, valid, LISTING_SPEC)
     tables = dict(folded.tables)
     if ops is None or "delete" in ops:
-        tables[S.CLAIMS] = _cascade_from_listings(t.claims, valid.where(F.col("op") == "delete"))
+        tables[S.CLAIMS] = _cascade_from_listings(t.claims, folded.deleted)
     return ChangeResult(tables, rejected.unionByName(folded.rejected))
 
 
@@ -351,8 +355,10 @@ def update_listing_quantity(t: Tables, changes: DataFrame, allowed: DataFrame) -
 
 
 def delete_listings(t: Tables, changes: DataFrame) -> ChangeResult:
-    """Remove every listing row and every claim row whose food_id a delete row names."""
-    ids = changes.where((F.col("op") == "delete") & F.col("food_id").isNotNull()).select("food_id").distinct()
+    """Remove the listing rows whose food_id a delete row names, and their claims. Claims naming
+    an id that no listing has stay."""
+    named = changes.where((F.col("op") == "delete") & F.col("food_id").isNotNull()).select("food_id").distinct()
+    ids = t.food_listings.join(named, "food_id", "left_semi").select("food_id").distinct()
     return ChangeResult(
         {
             S.FOOD_LISTINGS: t.food_listings.join(ids, "food_id", "left_anti"),

@@ -1,6 +1,6 @@
 -- delete_providers_cascade: statement of the rows the job returns (DuckDB dialect).
 WITH named AS (
-  SELECT DISTINCT provider_id FROM provider_changes WHERE op = 'delete' AND provider_id IS NOT NULL
+  SELECT DISTINCT provider_id FROM provider_changes JOIN providers USING (provider_id) WHERE op = 'delete'
 ), removed_lots AS (
   SELECT food_id FROM food_listings WHERE provider_id IN (SELECT provider_id FROM named)
 )

@@ -84,6 +84,10 @@ class SnapshotStore:
             return self.base[table]
         raise KeyError(f"no snapshot or base table for {table!r}")
 
+    def history(self, table: str) -> list[DataFrame]:
+        """Every committed snapshot of ``table``, for tables whose versions add to each other."""
+        return [self.spark.read.parquet(r[1]) for r in self.commits() if r[0] == table]
+
     def begin(self, batch_id: int | None = None, max_seq: int | None = None) -> Stage:
         """Start writing the next version; nothing is visible until ``Stage.commit``."""
         return Stage(self, self.version() + 1, batch_id, max_seq)
@@ -107,8 +111,11 @@ class SnapshotStore:
         return stage.commit()
 
     def quarantined(self, name: str) -> DataFrame:
-        """Every rejected row recorded under ``name``, over all versions."""
-        return self.spark.read.parquet(f"{self.root}/quarantine/{name}/*")
+        """Every rejected row recorded under ``name``, over all committed versions."""
+        paths = [r[1] for r in self.commits() if r[0] == f"quarantine/{name}"]
+        if not paths:
+            raise KeyError(f"nothing was quarantined as {name!r}")
+        return self.spark.read.parquet(*paths)
 
 
 class Stage:
@@ -140,6 +147,7 @@ class Stage:
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.store.root}/quarantine/{name}/{self.tag}"
         df.write.parquet(path)
+        self.paths[f"quarantine/{name}"] = path
         return self.store.spark.read.parquet(path)
 
     def commit(self) -> int:

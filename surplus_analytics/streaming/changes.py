@@ -1,17 +1,15 @@
 """Merging change feeds into the stored tables continuously.
 
-The change feed is read as a stream. Each micro-batch is applied with the same rules as the
-batch jobs (``operators.changes``) to the newest published snapshot, and the result is
-committed as the next snapshot together with the micro-batch id and the highest ``seq``
-applied. A replayed micro-batch that was already committed is skipped, so every
-micro-batch takes effect at most once, and the checkpoint makes a restart resume after the
-last committed one.
-
-Changes must take effect in ``seq`` order whatever grouping they arrive in. When a
-micro-batch only holds seqs above everything applied so far, it is applied to the current
-snapshot. When it holds an earlier seq, the tables are rebuilt from the base tables with
-the whole change log, which every version carries, so late changes still land
-in order.
+The change feed is read as a stream. Changes must take effect in ``seq`` order whatever grouping
+they arrive in, and changes of different keys never touch each other. So each micro-batch is added
+to a change log, and the keys that it names are worked out anew: their rows in the base tables,
+with all their changes in the log, go through the same rules as the batch jobs
+(``operators.changes``). The result replaces these keys' rows in the newest snapshot, and their
+rejected changes in the ``rejected`` table.
+
+Tables, rejected changes and the log rows of a micro-batch are committed together with its id. A
+replayed micro-batch that was already committed is skipped, and the checkpoint makes a restart
+resume after the last committed one.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import changes as M
@@ -29,57 +26,52 @@ from .claims import run_to_end
 
 Applier = Callable[[Tables, DataFrame], M.ChangeResult]
 
-# The change rows merged so far, with the micro-batch that brought each.
 LOG = "change_log"
+REJECTED = "rejected"
 
 
-def merge_feed(
-    feed: DataFrame,
-    base: Tables,
-    apply: Applier,
-    tables: tuple[str, ...],
-    root: str,
-) -> SnapshotStore:
-    """Run the feed to its end, merging each micro-batch into ``tables``; returns the store."""
+def merge_feed(feed: DataFrame, base: Tables, apply: Applier, key: str, tables: tuple[str, ...], root: str) -> SnapshotStore:
+    """Run the feed to its end, merging each micro-batch into ``tables``; returns the store.
+
+    ``key`` names the column that the changes and all of ``tables`` share.
+    """
     spark = feed.sparkSession
     store = SnapshotStore(spark, f"{root}/output", base=dict(base.items()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _, last_batch, last_seq = store.head()
-        if (last_batch is not None and batch_id <= last_batch) or batch.isEmpty():
+        _, last_batch, _ = store.head()
+        if last_batch is not None and batch_id <= last_batch:
             return
         stage = store.begin(batch_id)
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        try:
-            log = store.read(LOG).unionByName(tagged)
-        except KeyError:
-            log = tagged
-        log = stage.write(LOG, log)
-        rows = log.where(F.col("batch_id") == batch_id).drop("batch_id")
-        bounds = rows.agg(F.min("seq"), F.max("seq")).first()
-        if bounds[0] is None:
+        changed = stage.write(LOG, batch)
+        if changed.isEmpty():
             return
-        if last_seq is None or bounds[0] > last_seq:
-            result = apply(base.replace(**{t: store.read(t) for t in tables}), rows)
-        else:
-            result = apply(base, log.drop("batch_id"))
+        keys = changed.select(key).distinct()
+
+        def named(df: DataFrame, how: str) -> DataFrame:
+            return df.join(keys, df[key].eqNullSafe(keys[key]), how)
+
+        log = changed
+        for earlier in store.history(LOG):
+            log = log.unionByName(earlier)
+        result = apply(base.replace(**{t: named(base.get(t), "left_semi") for t in tables}), named(log, "left_semi"))
         for t in tables:
-            stage.write(t, result.tables[t])
-        stage.quarantine("rejected", result.rejected)
-        stage.max_seq = bounds[1] if last_seq is None else max(bounds[1], last_seq)
+            stage.write(t, named(store.read(t), "left_anti").unionByName(result.tables[t]))
+        rejected = result.rejected
+        if store.path_of(REJECTED) is not None:
+            rejected = named(store.read(REJECTED), "left_anti").unionByName(rejected)
+        stage.write(REJECTED, rejected)
         stage.commit()
 
     run_to_end(feed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
     return store
 
 
-def listing_applier(allowed: DataFrame) -> Applier:
-    return lambda t, batch: M.apply_listing_changes(t, batch, allowed)
-
-
-def claim_applier(allowed: DataFrame) -> Applier:
-    return lambda t, batch: M.apply_claim_changes(t, batch, allowed)
+def merge_listing_changes(feed: DataFrame, base: Tables, allowed: DataFrame, root: str) -> SnapshotStore:
+    """Merge listing changes into the listings, and their deletes into the claims."""
+    return merge_feed(feed, base, lambda t, batch: M.apply_listing_changes(t, batch, allowed), "food_id",
+                      (S.FOOD_LISTINGS, S.CLAIMS), root)
 
 
-LISTING_TABLES = (S.FOOD_LISTINGS, S.CLAIMS)
-CLAIM_TABLES = (S.CLAIMS,)
+def merge_claim_changes(feed: DataFrame, base: Tables, allowed: DataFrame, root: str) -> SnapshotStore:
+    return merge_feed(feed, base, lambda t, batch: M.apply_claim_changes(t, batch, allowed), "claim_id", (S.CLAIMS,), root)

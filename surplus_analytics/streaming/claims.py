@@ -1,57 +1,47 @@
 """Streaming jobs over arriving claims.
 
-Claims files land in a folder and are read with Structured Streaming. Every job keeps its
+Claims files land in a table's folder and are read with Structured Streaming. Every job keeps its
 progress in a checkpoint, so a restart resumes where it stopped without losing or double
 counting rows:
 
-* status counts and hourly counts are stateful streaming aggregations in update mode; each
-  micro-batch's changed groups are merged into a published snapshot (``SnapshotStore``),
-  and a micro-batch already committed is skipped when it is replayed;
-* hourly counts use a 5-day watermark on claim time, so rows arriving up to 5 days late
-  still count in their hour while state for older hours is dropped;
+* running totals (claims per status, per hour, completed claims per lot) are counted inside each
+  micro-batch and added to the totals so far, which are published as the next snapshot
+  (``SnapshotStore``). There is no streaming state and no watermark, so a row counts however late
+  it arrives, and a micro-batch already committed is skipped when it is replayed;
 * the de-duplicated feed is a streaming ``dropDuplicates`` written by the Parquet file sink,
-  whose own log makes each file visible exactly once;
-* completed claims per provider are counted per food_id inside each micro-batch, joined to
-  the listings and providers as ordinary batch joins (with adaptive execution), and added
-  to the running totals.
-
-Unbounded state (all distinct claim rows) is best kept in the RocksDB state store, which the
-recommended session settings select.
+  whose own log makes each file visible exactly once. Its state holds all distinct rows and is
+  best kept in the RocksDB state store, which the recommended session settings select.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from .. import schema as S
 from ..functions import parse_claim_time
 from ..sources.snapshots import SnapshotStore
-
-WATERMARK = "5 days"
+from ..sources.tables import table_path
 
 
 def read_table_stream(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    file_glob: str | None = None,
-    files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, table: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A table's Parquet files in ``folder`` as a stream, with the table's declared schema.
+    """A stored table as a stream, with the table's declared schema.
 
-    ``file_glob`` picks the table's files among others in the folder (e.g. "claims.parquet");
+    The table may be one Parquet file or a folder of them, to which files are added over time.
     ``files_per_trigger`` caps the files of one micro-batch (no cap by default).
     """
     reader = spark.readStream.schema(S.RAW_SCHEMAS[table])
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    # A stream takes a single file only from a pattern; this one matches the table's path alone.
+    path = table_path(data_dir, table)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -62,107 +52,85 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def key_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
+def run_totals(
+    feed: DataFrame, root: str, table: str, keys: list[str], count: Callable[[DataFrame], DataFrame]
+) -> SnapshotStore:
+    """Add up what ``count`` returns for each micro-batch, per ``keys``, in the snapshot ``table``.
 
-def _replace_by_key(store: SnapshotStore, table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: replace the snapshot rows whose keys the batch updated."""
+    All other columns that ``count`` returns are summed as whole numbers.
+    """
+    spark = feed.sparkSession
+    nothing = count(spark.createDataFrame([], feed.schema))
+    store = SnapshotStore(spark, f"{root}/output", base={table: nothing})
+    sums = [F.sum(c).cast("long").alias(c) for c in nothing.columns if c not in keys]
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         _, last_batch, _ = store.head()
-        if (last_batch is not None and batch_id <= last_batch) or updates.isEmpty():
-            return
-        try:
-            current = store.read(table)
-        except KeyError:
-            store.commit({table: updates}, batch_id=batch_id)
-            return
-        merged = current.join(updates, key_condition(current, updates, keys), "left_anti").unionByName(updates)
-        store.commit({table: merged}, batch_id=batch_id)
+        if last_batch is None or batch_id > last_batch:
+            totals = store.read(table).unionByName(count(batch)).groupBy(*keys).agg(*sums)
+            store.commit({table: totals}, batch_id=batch_id)
 
-    return merge
+    run_to_end(feed.writeStream.foreachBatch(add), f"{root}/checkpoint")
+    return store
 
 
 def status_counts(claims: DataFrame) -> DataFrame:
-    """Running claim rows per stored status (exact text; null is a group)."""
+    """Claim rows per stored status (exact text; null is a group)."""
     return claims.groupBy("status").agg(F.count(F.lit(1)).alias("claims"))
 
 
-def _epoch_ntz() -> Column:
-    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
-def hourly_counts(claims: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Claim rows and completed claim rows per hour of readable claim time.
-
-    Claim times have no zone, but event-time windows and watermarks need instants. The wall
-    clock is mapped to the instant with the same reading in UTC (epoch seconds) and the
-    window start is mapped back, so hours never shift with the session time zone.
-    """
-    seconds = F.timestamp_diff("SECOND", _epoch_ntz(), parse_claim_time("timestamp"))
-    timed = claims.withColumn("event_time", F.timestamp_seconds(seconds)).where(
-        F.col("event_time").isNotNull()
-    )
+def hourly_counts(claims: DataFrame) -> DataFrame:
+    """Claim rows and completed claim rows per hour of readable claim time, which has no zone."""
+    time = parse_claim_time("timestamp")
+    hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
     return (
-        timed.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(
-            F.count(F.lit(1)).alias("claims"),
-            F.count_if(F.col("status") == S.COMPLETED).alias("completed"),
-        )
-        .select(
-            F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), _epoch_ntz()).alias("window_start"),
-            "claims",
-            "completed",
-        )
+        claims.select(hour.alias("window_start"), "status")
+        .where(F.col("window_start").isNotNull())
+        .groupBy("window_start")
+        .agg(F.count(F.lit(1)).alias("claims"), F.count_if(F.col("status") == S.COMPLETED).alias("completed"))
     )
 
 
-def run_status_counts(claims: DataFrame, root: str) -> SnapshotStore:
-    store = SnapshotStore(claims.sparkSession, f"{root}/output")
-    writer = status_counts(claims).writeStream.outputMode("update").foreachBatch(
-        _replace_by_key(store, "claim_status_counts", ["status"])
-    )
-    run_to_end(writer, f"{root}/checkpoint")
-    return store
+def completed_by_lot(claims: DataFrame) -> DataFrame:
+    """Completed claims per food_id."""
+    completed = claims.where((F.col("status") == S.COMPLETED) & F.col("food_id").isNotNull())
+    return completed.groupBy("food_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def run_hourly_counts(claims: DataFrame, root: str) -> SnapshotStore:
-    store = SnapshotStore(claims.sparkSession, f"{root}/output")
-    writer = hourly_counts(claims).writeStream.outputMode("update").foreachBatch(
-        _replace_by_key(store, "hourly_claim_counts", ["window_start"])
-    )
-    run_to_end(writer, f"{root}/checkpoint")
-    return store
+def run_status_counts(claims: DataFrame, root: str) -> DataFrame:
+    return run_totals(claims, root, "claim_status_counts", ["status"], status_counts).read("claim_status_counts")
+
 
+def run_hourly_counts(claims: DataFrame, root: str) -> DataFrame:
+    return run_totals(claims, root, "hourly_claim_counts", ["window_start"], hourly_counts).read("hourly_claim_counts")
 
-def run_distinct_claims(claims: DataFrame, root: str) -> str:
-    """Append each distinct claim row once to a Parquet table; returns its folder."""
+
+def run_distinct_claims(claims: DataFrame, root: str) -> DataFrame:
+    """Append each distinct claim row once to a Parquet table; returns the table."""
     out = f"{root}/output"
     writer = claims.dropDuplicates(claims.columns).writeStream.outputMode("append").format("parquet").option(
         "path", out
     )
     run_to_end(writer, f"{root}/checkpoint")
-    return out
+    try:
+        return claims.sparkSession.read.schema(claims.schema).parquet(out)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return claims.sparkSession.createDataFrame([], claims.schema)  # nothing has arrived yet
 
 
-def completed_by_provider(batch: DataFrame, listings: DataFrame, providers: DataFrame) -> DataFrame:
-    """Completed claims of one batch per (provider_id, name): counted per food_id first, so the
-    joins carry one row per claimed lot rather than one per claim."""
-    per_food = (
-        batch.where((F.col("status") == S.COMPLETED) & F.col("food_id").isNotNull())
-        .groupBy("food_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def run_completed_by_provider(claims: DataFrame, listings: DataFrame, providers: DataFrame, root: str) -> DataFrame:
+    """Completed claims per (provider_id, name).
+
+    The stream adds up claims per lot. Lots are matched to listings and providers once, when the
+    result is read, so the joins carry one row per claimed lot and don't run for each micro-batch.
+    """
+    per_lot = run_totals(claims, root, "completed_by_lot", ["food_id"], completed_by_lot).read("completed_by_lot")
     per_provider = (
         listings.select("food_id", "provider_id")
         .where(F.col("provider_id").isNotNull())
-        .join(per_food, "food_id")
+        .join(per_lot, "food_id")
         .groupBy("provider_id")
         .agg(F.sum("n").alias("n"))
     )
@@ -171,30 +139,3 @@ def completed_by_provider(batch: DataFrame, listings: DataFrame, providers: Data
         .groupBy("provider_id", "name")
         .agg(F.sum("n").cast("long").alias("successful_claims"))
     )
-
-
-def run_completed_by_provider(
-    claims: DataFrame, listings: DataFrame, providers: DataFrame, root: str
-) -> SnapshotStore:
-    store = SnapshotStore(claims.sparkSession, f"{root}/output")
-    table = "successful_claims_by_provider"
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        _, last_batch, _ = store.head()
-        if (last_batch is not None and batch_id <= last_batch) or batch.isEmpty():
-            return
-        delta = completed_by_provider(batch, listings, providers)
-        try:
-            current = store.read(table)
-        except KeyError:
-            store.commit({table: delta}, batch_id=batch_id)
-            return
-        totals = (
-            current.unionByName(delta)
-            .groupBy("provider_id", "name")
-            .agg(F.sum("successful_claims").cast("long").alias("successful_claims"))
-        )
-        store.commit({table: totals}, batch_id=batch_id)
-
-    run_to_end(claims.writeStream.foreachBatch(add), f"{root}/checkpoint")
-    return store
