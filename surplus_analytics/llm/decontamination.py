@@ -73,13 +73,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     def hits(block: int) -> DataFrame:
         own = seeds.where(F.pmod("seed", F.lit(blocks)) == block)
         first = F.col("at") - F.col("lead")
-        # Written out word by word, so that it runs in generated code together with the join.
-        equal = sum(
-            F.when((first + k >= 0) & (F.get("codes", first + k) == F.get("overlap", F.lit(k))), 1).otherwise(0)
-            for k in range(OVERLAP_WORDS))
+        missing = F.greatest(F.lit(0), -first)
+        size = F.size("overlap")
         # Each block of seeds is bounded by BLOCK_SEEDS; a larger benchmark takes more blocks.
-        return at.join(F.broadcast(own), "seed").select(
-            "doc", "item", first.alias("first"), equal.alias("equal"), F.size("overlap").alias("size"))
+        aligned = at.join(F.broadcast(own), "seed").select(
+            "doc", "item", first.alias("first"), size.alias("size"),
+            F.slice("codes", first + missing + 1, size).alias("text"), F.slice("overlap", missing + 1, size).alias("overlap"))
+        equal = F.size(F.filter(F.zip_with("text", "overlap", lambda a, b: a == b), lambda x: x))
+        # As a generated column, the count stays out of the join's condition and so out of its
+        # generated code, which is compiled well only while it is small.
+        return aligned.select("doc", "item", "first", "size", F.explode(F.array(equal)).alias("equal"))
 
     found = reduce(DataFrame.union, map(hits, range(blocks))).where(F.col("equal") >= F.col("size") * MIN_EQUAL)
     best = found.groupBy("doc", "item").agg(
