@@ -52,9 +52,10 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     Rows with a null text or language are left out.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    picked = known.join(
-        known.groupBy("lang").count(), "lang"
-    ).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("count") < F.lit(training_texts << 30))
+    # There are as many counts as languages, so they can go through the driver.
+    sizes = known.groupBy("lang").count().collect()
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r[0], (training_texts << 30) // r[1])] or [F.lit(""), F.lit(0)])
+    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.full(1 << BUCKET_BITS, 0.5)
