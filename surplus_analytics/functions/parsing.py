@@ -14,10 +14,10 @@ CLAIM_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy H:mm", "M/d
 
 # Shapes of the accepted texts. ISO text is cast as it is; month-first text is first rewritten
 # in ISO order. The cast then rejects impossible dates and times (Feb 30, hour 25).
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-_US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+_US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -6,18 +6,16 @@ cannot change the statement.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import Tables
 
-_READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
-
 
 def run_query(spark: SparkSession, t: Tables, sql: str, params: dict | None = None) -> DataFrame:
-    """Run one read-only statement over the tables, registered as views of their names."""
-    if not _READ_ONLY.match(sql):
-        raise ValueError("only read-only queries (SELECT, WITH, VALUES, TABLE, FROM) are allowed")
+    """Run one query over the tables, registered as views of their names.
+
+    The text runs as a subquery. Statements that write, however they begin, are not queries and
+    fail to parse there, before anything is run.
+    """
     t.register_views()
-    return spark.sql(sql, args=params or {})
+    return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args=params or {})

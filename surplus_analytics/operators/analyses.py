@@ -24,13 +24,16 @@ from ..sources.tables import Tables
 
 DateLike = dt.date | str | Column
 
+# As a date: the day on which the query runs.
+TODAY = "today"
+
 
 def as_date(value: DateLike) -> Column:
     if isinstance(value, Column):
         return value.cast("date")
     if isinstance(value, dt.date):
         return F.lit(value)
-    return F.to_date(F.lit(value))
+    return F.current_date() if value == TODAY else F.to_date(F.lit(value))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -111,7 +114,7 @@ def quantity_by_provider_type(t: Tables, limit: int | None = None) -> DataFrame:
 # Totals
 
 
-def total_available(t: Tables, as_of: DateLike | None) -> DataFrame:
+def total_available(t: Tables, as_of: DateLike | None = TODAY) -> DataFrame:
     """Quantity of lots whose expiry is on or after ``as_of``, claimed or not; one row.
 
     With ``as_of=None`` every row counts (the dashboard's undated total). Rows without a
@@ -267,7 +270,7 @@ def quantity_by_provider(t: Tables, limit: int | None = None) -> DataFrame:
     return ranked(out, "total_donated", "provider_id", "name", limit=limit)
 
 
-def expired_unclaimed(t: Tables, as_of: DateLike | None) -> DataFrame:
+def expired_unclaimed(t: Tables, as_of: DateLike | None = TODAY) -> DataFrame:
     """Listing rows no claim of any status refers to, expired strictly before ``as_of``.
 
     ``as_of=None`` keeps every unclaimed row, readable expiry or not. The anti join probes a

@@ -99,41 +99,36 @@ def foreign_key_violations(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
-def domain_violations(t: Tables, allowed: DataFrame) -> DataFrame:
-    """Values outside their domain: any id below 1, negative quantity, and categories or
-    statuses not exactly in their allowed list. Null never breaks a rule."""
-    frames = []
-    for table in S.CORE_TABLES:
-        df = t.get(table)
-        key = S.PRIMARY_KEYS[table]
+def out_of_domain_rows(df: DataFrame, table: str, allowed: DataFrame) -> DataFrame:
+    """Stored rows with a value outside its domain, and in ``broken`` each such (column_name, value).
 
-        def offenders(cond: Column, column: str) -> DataFrame:
-            return df.where(cond).select(
-                F.lit(table).alias("table_name"),
-                F.col(key).alias("key_value"),
-                F.lit(column).alias("column_name"),
-                F.col(column).cast("string").alias("value"),
-            )
+    Domains are ids from 1, quantities from 0, and categories and statuses exactly as in their
+    allowed list. Null never breaks a rule. The table is read once.
+    """
+    rules = {c: F.col(c) < 1 for c in S.ID_COLUMNS[table]}
+    if table == S.FOOD_LISTINGS:
+        rules["quantity"] = F.col("quantity") < 0
+    for owner, column, list_name in S.DOMAIN_COLUMNS:
+        if owner == table:
+            values = allowed.where(F.col("column_name") == list_name).agg(F.collect_set("value")).scalar()
+            rules[column] = ~F.array_contains(values, F.col(column))
+    broken = [
+        F.when(rule, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+        for c, rule in rules.items()
+    ]
+    return df.withColumn("broken", F.array_compact(F.array(*broken))).where(F.size("broken") > 0)
+
+
+def listed_violations(rows: DataFrame, table: str) -> DataFrame:
+    """One row per distinct (table_name, key_value, column_name, value) of ``out_of_domain_rows``."""
+    return rows.select(
+        F.lit(table).alias("table_name"), F.col(S.PRIMARY_KEYS[table]).alias("key_value"), F.inline("broken")
+    ).distinct()
 
-        for column in S.ID_COLUMNS[table]:
-            frames.append(offenders(F.col(column) < 1, column))
-        if table == S.FOOD_LISTINGS:
-            frames.append(offenders(F.col("quantity") < 0, "quantity"))
-    for table, column, list_name in S.DOMAIN_COLUMNS:
-        key = S.PRIMARY_KEYS[table]
-        values = t.get(table).select(key, column).where(F.col(column).isNotNull())
-        outside = values.join(
-            allowed_list(allowed, list_name), values[column] == F.col("_allowed"), "left_anti"
-        )
-        frames.append(
-            outside.select(
-                F.lit(table).alias("table_name"),
-                F.col(key).alias("key_value"),
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("value"),
-            )
-        )
-    return _union(frames).distinct()
+
+def domain_violations(t: Tables, allowed: DataFrame) -> DataFrame:
+    """Values outside their domain in the four tables; see ``out_of_domain_rows``."""
+    return _union([listed_violations(out_of_domain_rows(df, name, allowed), name) for name, df in t.items()])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -8,30 +8,18 @@ non-null keys and no orphans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
 
 
-@dataclass(frozen=True)
-class LoadStep:
-    """One table's load: the rows to keep and the rows rejected, each with the broken rule."""
-
-    loaded: DataFrame
-    rejected: DataFrame
-
-
-def load_step(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> LoadStep:
-    """Key and reference checks of one cleaned table against already loaded parents."""
-    return split_checked(checked_rows(df, table, parents), df.columns)
+# The rule of rows that break none.
+LOADED = "loaded"
 
 
 def checked_rows(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Every distinct row of the cleaned table with ``rule``: null when it loads, else the
-    first rule it breaks. One plan yields both the loaded and the rejected rows."""
+    """Every distinct row of the cleaned table with ``rule``: LOADED, or the first rule it breaks."""
     key = S.PRIMARY_KEYS[table]
     distinct = df.distinct()
     shared = (
@@ -46,11 +34,4 @@ def checked_rows(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> Da
         keys = parents[parent].select(F.col(S.PRIMARY_KEYS[parent]).alias(column)).distinct()
         tagged = tagged.join(keys.withColumn(known, F.lit(True)), column, "left")
         rule = rule.when(F.col(column).isNotNull() & F.col(known).isNull(), F.lit(f"unknown_{column}"))
-    return tagged.select(*df.columns, rule.alias("rule"))
-
-
-def split_checked(checked: DataFrame, columns: list[str]) -> LoadStep:
-    return LoadStep(
-        checked.where(F.col("rule").isNull()).select(*columns),
-        checked.where(F.col("rule").isNotNull()).select(*columns, "rule"),
-    )
+    return tagged.select(*df.columns, rule.otherwise(F.lit(LOADED)).alias("rule"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import parse_claim_time, parse_expiry, ranked, round_percentage, round_ratio
 from ..schema import CANCELLED, COMPLETED, PENDING
 from ..sources.tables import Tables
-from .analyses import DateLike, as_date, claim_counts_by_food, unclaimed_rows
+from .analyses import TODAY, DateLike, as_date, claim_counts_by_food, unclaimed_rows
 
 
 def city_supply_demand(t: Tables) -> DataFrame:
@@ -64,7 +64,7 @@ def city_supply_demand(t: Tables) -> DataFrame:
     )
 
 
-def provider_scorecard(t: Tables, as_of: DateLike) -> DataFrame:
+def provider_scorecard(t: Tables, as_of: DateLike = TODAY) -> DataFrame:
     """One row per provider row: listings, listed quantity, claims on them (all and completed)
     and the quantity that expired before ``as_of`` without any claim."""
     per_listing = (
@@ -120,7 +120,7 @@ def receiver_claim_summary(t: Tables) -> DataFrame:
     )
 
 
-def waste_by_location(t: Tables, as_of: DateLike) -> DataFrame:
+def waste_by_location(t: Tables, as_of: DateLike = TODAY) -> DataFrame:
     """Per listing location, unclaimed lots that expired before ``as_of`` and their quantity."""
     out = (
         unclaimed_rows(t)
@@ -155,7 +155,7 @@ def daily_claims_by_status(t: Tables) -> DataFrame:
     )
 
 
-def expiring_soon_unclaimed(t: Tables, as_of: DateLike, days: int = 3) -> DataFrame:
+def expiring_soon_unclaimed(t: Tables, as_of: DateLike = TODAY, days: int = 3) -> DataFrame:
     """Unclaimed lots expiring between ``as_of`` and ``as_of + days`` (both included), with the
     provider's contact, soonest first, for urgent redistribution."""
     start = as_date(as_of)

@@ -10,18 +10,19 @@ publishes the four tables together once all are written.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators.cleaning import clean_table
-from ..operators.loading import checked_rows, split_checked
+from ..operators.loading import LOADED, checked_rows
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
 from ..sources.csv_io import load_typed_csv, read_raw_csv, write_clean_csv
 from ..sources.snapshots import SnapshotStore
-from ..sources.tables import Tables, read_table
+from ..sources.tables import read_table
 
 
 def clean_store(spark: SparkSession) -> SnapshotStore:
@@ -51,45 +52,40 @@ def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir, S.CLAIMS)
 
 
-def _count(df: DataFrame):
-    """Row count as a scalar subquery, evaluated inside the plan that uses it."""
-    return df.agg(F.count(F.lit(1))).scalar()
-
-
 def load_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], store: SnapshotStore) -> DataFrame:
     """Load cleaned tables parents first into ``store`` and report counts per table.
 
-    Each table's rows are checked in one plan and written once with the broken rule; the
-    loaded and rejected rows are split from those files, and each loaded table is read back
-    before its children are checked against it. The four tables are published together.
+    Each table's rows are checked in one plan and written once, apart by the rule they break. Those
+    that break none are the loaded table, which its children are checked against. The four tables
+    are published together.
     """
     stage = store.begin()
     loaded: dict[str, DataFrame] = {}
     reports = []
     for table in S.CORE_TABLES:
-        checked = stage.scratch(f"{table}_checked", checked_rows(cleaned[table], table, loaded))
-        step = split_checked(checked, cleaned[table].columns)
-        loaded[table] = stage.write(table, step.loaded)
-        stage.quarantine(table, step.rejected)
-        n_read = _count(cleaned[table])
+        checked = stage.write_checked(table, checked_rows(cleaned[table], table, loaded), "rule", LOADED)
+        loaded[table] = checked.where(F.col("rule") == LOADED).drop("rule")
+        rows_read = cleaned[table].agg(F.count(F.lit(1))).scalar()
         counts = checked.agg(
-            F.count_if(F.col("rule").isNull()).alias("rows_loaded"),
-            F.count_if(F.col("rule").isNotNull()).alias("rows_rejected"),
+            F.count_if(F.col("rule") == LOADED).alias("rows_loaded"),
+            F.count_if(F.col("rule") != LOADED).alias("rows_rejected"),
         )
         reports.append(
             counts.select(
                 F.lit(table).alias("table_name"),
-                n_read.alias("rows_read"),
-                (n_read - F.col("rows_rejected") - F.col("rows_loaded")).alias("duplicates_removed"),
+                rows_read.alias("rows_read"),
+                (rows_read - F.col("rows_rejected") - F.col("rows_loaded")).alias("duplicates_removed"),
                 "rows_rejected",
                 "rows_loaded",
             )
         )
     stage.commit()
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, reports)
+
+
+def rejected_rows(store: SnapshotStore, table: str) -> DataFrame:
+    """The rows that the newest load of ``table`` left out, with the rule each breaks."""
+    return store.read(f"checked/{table}").where(F.col("rule") != LOADED)
 
 
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,31 +95,47 @@ def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cleaned(spark, cleaned, store)
 
 
-def seed_tables_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a fresh catalog database from the four source tables; rerunning the seeding on
-    the same database loads nothing twice."""
-    database = f"surplus_{uuid.uuid4().hex[:12]}"
+def seed_tables_if_empty(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the four source tables into ``database``, each only if it is missing or empty there.
+
+    Run again with the same database, it loads nothing twice. Without one, a fresh database is made.
+    """
+    database = database or f"surplus_{uuid.uuid4().hex[:12]}"
     ensure_database(spark, database, new_run_folder(spark, "catalog"))
     sources = {t: read_table(spark, data_dir, t) for t in S.CORE_TABLES}
     return seed_if_empty(spark, sources, database)
 
 
-def export_clean_csv(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
-    """Clean the four raw tables and write each as CSV under ``folder`` with the clean file
-    names; ``folder`` must not hold them yet. Returns the written paths by table."""
-    paths = {}
-    for table in S.CORE_TABLES:
-        path = f"{folder.rstrip('/')}/{S.CLEAN_CSV_NAMES[table]}"
-        write_clean_csv(clean_table(table, read_table(spark, data_dir, table)), path)
-        paths[table] = path
-    return paths
-
+def export_clean_csv(cleaned: dict[str, DataFrame], store: SnapshotStore) -> dict[str, str]:
+    """Write each cleaned table as CSV under its exchange name; returns the paths by table.
 
-def read_clean_csv(spark: SparkSession, folder: str) -> Tables:
-    """The four clean CSV exports of ``folder`` read into their typed schemas."""
-    return Tables(
-        *(load_typed_csv(spark, t, f"{folder.rstrip('/')}/{S.CLEAN_CSV_NAMES[t]}") for t in S.CORE_TABLES)
-    )
+    An export is a new version of ``store``: the next one replaces it for every reader, and its
+    files stay whole for those who are still reading.
+    """
+    stage = store.begin()
+    for table, df in cleaned.items():
+        path = f"{store.root}/exports/{stage.tag}/{S.CLEAN_CSV_NAMES[table]}"
+        write_clean_csv(df, path)
+        stage.paths[table] = path
+    stage.commit()
+    return stage.paths
+
+
+def exchange_clean_csv(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Export the four cleaned tables as CSV, load typed, keyed tables from these files alone, and
+    report counts per table. ``run_dir`` keeps the exports and the loaded tables."""
+    root = run_dir or new_run_folder(spark, "csv_exchange")
+    exports, typed = SnapshotStore(spark, f"{root}/csv"), SnapshotStore(spark, f"{root}/typed")
+    paths = export_clean_csv({t: clean_table(t, read_table(spark, data_dir, t)) for t in S.CORE_TABLES}, exports)
+    report = load_cleaned(spark, {t: load_typed_csv(spark, t, path) for t, path in paths.items()}, typed)
+    filled = [
+        typed.read(t).agg(sum(F.count(c) for c in S.columns_of(t)).alias("filled_values")).select(
+            F.lit(t).alias("table_name"), "filled_values")
+        for t in S.CORE_TABLES
+    ]
+    return report.withColumnRenamed("rows_read", "rows_exported").join(
+        reduce(DataFrame.unionByName, filled), "table_name"
+    ).select("table_name", "rows_exported", "duplicates_removed", "rows_rejected", "rows_loaded", "filled_values")
 
 
 def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,12 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-domain values; the list is written to a quarantine folder for review."""
-    t = read_tables(spark, data_dir)
+    """Out-of-domain values; the stored rows that hold them are quarantined for review."""
+    allowed = read_allowed_values(spark, data_dir)
     folder = new_run_folder(spark, "domain_violations")
-    V.domain_violations(t, read_allowed_values(spark, data_dir)).write.parquet(
-        f"{folder}/quarantine"
-    )
-    return spark.read.parquet(f"{folder}/quarantine")
+    found = []
+    for name, df in read_tables(spark, data_dir).items():
+        path = f"{folder}/quarantine/{name}"
+        V.out_of_domain_rows(df, name, allowed).write.parquet(path)
+        found.append(V.listed_violations(spark.read.parquet(path), name))
+    return reduce(DataFrame.unionByName, found)

@@ -1,10 +1,8 @@
 """Scheduled report jobs: each reads the stored tables from a folder and returns one report.
 
 These are the entry points a scheduler calls with ``(spark, data_dir)``. Dated reports use
-``REPORT_DATE`` so that a rerun over the same data returns the same rows; call the operators
-in ``surplus_analytics.operators`` directly to report on another date or with filters.
-Each report has a DuckDB statement of what it returns in ``plans/sql/<name>.sql``, used by
-the tests as an independent statement of the result.
+``REPORT_DATE`` unless ``as_of`` says otherwise ("today" for the current date), so that a rerun
+over the same data returns the same rows. Searches take their filters as further parameters.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import analyses as A
 from ..operators import reports as R
 from ..operators import search as L
+from ..operators.analyses import DateLike
 from ..sources.tables import read_tables
 
 # The date the dated reports are computed for: expired before it, available on or after it.
@@ -58,8 +57,8 @@ def top_receiver_by_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_receiver_by_claims(read_tables(spark, data_dir), limit=1)
 
 
-def total_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.total_available(read_tables(spark, data_dir), REPORT_DATE)
+def total_available(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    return A.total_available(read_tables(spark, data_dir), as_of)
 
 
 def total_listed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +101,8 @@ def top_ten_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_ten_providers(read_tables(spark, data_dir))
 
 
-def expired_unclaimed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.expired_unclaimed(read_tables(spark, data_dir), REPORT_DATE)
+def expired_unclaimed(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    return A.expired_unclaimed(read_tables(spark, data_dir), as_of)
 
 
 def unclaimed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +125,16 @@ def city_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.city_supply_demand(read_tables(spark, data_dir))
 
 
-def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.provider_scorecard(read_tables(spark, data_dir), REPORT_DATE)
+def provider_scorecard(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    return R.provider_scorecard(read_tables(spark, data_dir), as_of)
 
 
 def receiver_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.receiver_claim_summary(read_tables(spark, data_dir))
 
 
-def waste_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.waste_by_location(read_tables(spark, data_dir), REPORT_DATE)
+def waste_by_location(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    return R.waste_by_location(read_tables(spark, data_dir), as_of)
 
 
 def fulfilment_rate_by_provider_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +145,10 @@ def daily_claims_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_claims_by_status(read_tables(spark, data_dir))
 
 
-def expiring_soon_unclaimed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.expiring_soon_unclaimed(read_tables(spark, data_dir), REPORT_DATE, EXPIRING_SOON_DAYS)
+def expiring_soon_unclaimed(
+    spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE, days: int = EXPIRING_SOON_DAYS
+) -> DataFrame:
+    return R.expiring_soon_unclaimed(read_tables(spark, data_dir), as_of, int(days))
 
 
 def over_claimed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,18 +187,36 @@ def meal_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.meal_type_options(read_tables(spark, data_dir))
 
 
-def filtered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search as first opened: every filter at "(All)"."""
-    return L.filtered_listings(read_tables(spark, data_dir))
+def filtered_listings(
+    spark: SparkSession,
+    data_dir: str,
+    city: str | None = None,
+    provider: str | None = None,
+    food_type: str | None = None,
+    meal_type: str | None = None,
+    as_of: DateLike | None = None,
+) -> DataFrame:
+    """The listing search; without parameters as first opened, with every filter at "(All)"."""
+    return L.filtered_listings(
+        read_tables(spark, data_dir), city=city, provider=provider, food_type=food_type, meal_type=meal_type, as_of=as_of)
 
 
-def filtered_listings_unexpired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search with every filter at "(All)", hiding lots expired before REPORT_DATE."""
-    return L.filtered_listings(read_tables(spark, data_dir), as_of=REPORT_DATE)
+def filtered_listings_unexpired(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    """The search with every filter at "(All)", hiding lots expired before ``as_of``."""
+    return L.filtered_listings(read_tables(spark, data_dir), as_of=as_of)
 
 
-def contacts_in_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.contacts_in_view(read_tables(spark, data_dir))
+def contacts_in_view(
+    spark: SparkSession,
+    data_dir: str,
+    city: str | None = None,
+    provider: str | None = None,
+    food_type: str | None = None,
+    meal_type: str | None = None,
+) -> DataFrame:
+    """Contacts of the providers behind a listing search."""
+    return L.contacts_in_view(
+        read_tables(spark, data_dir), city=city, provider=provider, food_type=food_type, meal_type=meal_type)
 
 
 def busiest_provider_city(t) -> DataFrame:
@@ -207,7 +226,7 @@ def busiest_provider_city(t) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("city")).limit(1).select("city")
 
 
-def provider_contacts_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contacts of the providers in the city with the most providers."""
+def provider_contacts_in_city(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """Contacts of the providers in ``city``, by default the one with the most providers."""
     t = read_tables(spark, data_dir)
-    return L.provider_contacts_in_city(t, busiest_provider_city(t))
+    return L.provider_contacts_in_city(t, city or busiest_provider_city(t))

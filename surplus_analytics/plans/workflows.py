@@ -26,15 +26,15 @@ from ..sources.tables import Tables, read_allowed_values, read_table, read_table
 from .loading import load_cleaned
 from .reporting import REPORT_DATE, busiest_provider_city
 
-# The test provider the analyst script inserts, renames and deletes again.
+# The provider that the sample edits insert, move to another city and delete again.
 SAMPLE_PROVIDER = {
-    "name": "Test Store",
-    "type": "Grocery Store",
-    "address": "123 Test St",
-    "city": "TestCity",
-    "contact": "+11234567890",
+    "name": "Sample Deli",
+    "type": "Supermarket",
+    "address": "7 Harbour Row",
+    "city": "Sampleton",
+    "contact": "+12025550199",
 }
-SAMPLE_CITY_UPDATE = "UpdatedCity"
+SAMPLE_CITY_UPDATE = "Newsample"
 
 # Result writes submitted at the same time.
 WRITERS = 4

@@ -1,9 +1,9 @@
 """Seeding catalog tables from source tables, once.
 
 A table is loaded only when it is missing or holds no rows, so the job can be rerun, or
-restarted after a stop, without loading any table twice. Spark commits a table write as a
-whole, so a write that stopped part-way leaves no rows behind and the table is loaded on the
-next run. Existence is checked explicitly; any other error stops the job.
+restarted after a stop, without loading any table twice. The rows are written to a fresh folder
+first, and the table is created over it in one step. A write that stopped part-way leaves files
+that no table shows, and the next run loads the table from the start.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import lowercase_columns
+from ..session import new_run_folder
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -21,17 +22,23 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def seed_if_empty(spark: SparkSession, sources: dict[str, DataFrame], database: str) -> DataFrame:
-    """Append each source to ``database.<name>`` when that table is missing or empty.
+    """Load each source into ``database.<name>`` when that table is missing or empty.
 
     Returns one row per table: table_name and rows_loaded (0 when the table already held
-    rows). Rows are appended as they stand, with lower-case column names.
+    rows). Rows are loaded as they stand, with lower-case column names.
     """
     loaded = []
     for name, df in sources.items():
-        target = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(f"{database}.{name}") and not spark.table(target).isEmpty():
+        target, rows = f"`{database}`.`{name}`", lowercase_columns(df)
+        exists = spark.catalog.tableExists(f"{database}.{name}")
+        if exists and not spark.table(target).isEmpty():
             loaded.append((name, 0))
             continue
-        lowercase_columns(df).write.mode("append").saveAsTable(target)
+        if exists:
+            rows.write.insertInto(target)
+        else:
+            folder = new_run_folder(spark, f"seeded_{name}")
+            rows.write.parquet(folder)
+            spark.catalog.createTable(f"{database}.{name}", folder, "parquet")
         loaded.append((name, spark.table(target).count()))
     return spark.createDataFrame(loaded, "table_name STRING, rows_loaded BIGINT")

@@ -25,6 +25,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -137,12 +138,19 @@ class Stage:
         self.paths[name] = path
         return self.store.spark.read.parquet(path)
 
-    def scratch(self, name: str, df: DataFrame) -> DataFrame:
-        """Write an intermediate result that several outputs of this version derive from and
-        return it read back; it is never published."""
-        path = f"{self.store.root}/scratch/{name}/{self.tag}"
-        df.write.parquet(path)
-        return self.store.spark.read.parquet(path)
+    def write_checked(self, name: str, df: DataFrame, rule: str, kept: str) -> DataFrame:
+        """Write checked rows once, in a folder for each value of ``rule``; the folder of ``kept``
+        becomes the table ``name``. All rows stay readable as ``checked/<name>``, and are returned."""
+        path = f"{self.store.root}/data/{name}/{self.tag}"
+        df.write.partitionBy(rule).parquet(path)
+        self.paths[f"checked/{name}"] = path
+        checked = self.store.spark.read.schema(df.schema).parquet(path)
+        if checked.where(F.col(rule) == kept).isEmpty():
+            self.write(f"empty/{name}", df.drop(rule).limit(0))
+            self.paths[name] = self.paths.pop(f"empty/{name}")
+        else:
+            self.paths[name] = f"{path}/{rule}={kept}"
+        return checked
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.store.root}/quarantine/{name}/{self.tag}"

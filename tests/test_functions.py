@@ -128,3 +128,14 @@ def test_round_ratio_matches_exact_fraction(spark, pairs):
     df = spark.createDataFrame(pairs, "n BIGINT, d BIGINT")
     got = df.select("n", "d", round_ratio("n", "d").alias("r")).collect()
     assert all(r.r == expected(r.n, r.d) for r in got)
+
+
+def test_text_that_ends_in_a_newline_is_no_date_or_time(spark):
+    df = spark.createDataFrame([("2024-03-17\n",), ("3/17/2024\n",), ("2024-03-17 10:00:00\n",)], "x STRING")
+    assert df.where(parse_expiry("x").isNotNull() | parse_claim_time("x").isNotNull()).isEmpty()
+
+
+def test_shares_of_very_large_sums(spark):
+    df = spark.createDataFrame([(9 * 10**18, 3), (3 * 10**18, 9 * 10**18), (-1, 8), (1, 0)], "a BIGINT, b BIGINT")
+    found = [tuple(r) for r in df.select(round_percentage("a", "b"), round_ratio("a", "b")).collect()]
+    assert found == [(3e20, 3e18), (33.33, 0.33), (-12.5, -0.13), (None, None)]

@@ -61,6 +61,31 @@ def test_seed_loads_each_table_once(spark):
     assert spark.table(f"{database}.providers").columns == S.columns_of(S.PROVIDERS)
 
 
+def test_seeding_goes_on_after_a_stop_and_fills_an_empty_table(spark, monkeypatch):
+    t = edge_tables(spark)
+    database = "stopped_seed_db"
+    ensure_database(spark, database, tempfile.mkdtemp(prefix="seed-"))
+    catalog = type(spark.catalog)
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "createTable", lambda *a, **k: 1 / 0)  # stops after the rows were written
+        try:
+            seed_if_empty(spark, {"claims": t.claims}, database)
+        except ZeroDivisionError:
+            pass
+    t.receivers.limit(0).write.saveAsTable(f"{database}.receivers")
+    sources = {"claims": t.claims, "receivers": t.receivers}
+    first = dict(map(tuple, seed_if_empty(spark, sources, database).collect()))
+    assert first == {"claims": 6, "receivers": 3}
+    assert dict(map(tuple, seed_if_empty(spark, sources, database).collect())) == {"claims": 0, "receivers": 0}
+
+
+def test_seed_job_reports_nothing_on_its_second_run(spark, odd_dir):
+    from surplus_analytics.plans.loading import seed_tables_if_empty
+
+    first, second = (dict(map(tuple, seed_tables_if_empty(spark, odd_dir, "seed_job_db").collect())) for _ in range(2))
+    assert min(first.values()) > 0 and set(second.values()) == {0}
+
+
 def test_snapshot_store_publishes_only_committed_versions(spark):
     t = edge_tables(spark)
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="snap-"), base=dict(t.items()))
@@ -76,19 +101,23 @@ def test_snapshot_store_publishes_only_committed_versions(spark):
     assert store.read(S.PROVIDERS).count() == 2 and store.read(S.CLAIMS).count() == 2
 
 
-def test_clean_csv_exports_round_trip(spark, odd_dir):
-    from surplus_analytics.plans.loading import export_clean_csv, read_clean_csv
+def test_clean_csv_exchange_keeps_every_value(spark, odd_dir):
+    from surplus_analytics.plans.loading import exchange_clean_csv, load_typed_tables
     from surplus_analytics.sources.tables import read_table
 
-    folder = tempfile.mkdtemp(prefix="exports-")
-    paths = export_clean_csv(spark, odd_dir, folder)
-    assert sorted(paths) == sorted(S.CORE_TABLES)
-    back = read_clean_csv(spark, folder)
+    run_dir = tempfile.mkdtemp(prefix="exchange-")
+    for version in (1, 2):  # the second export replaces the first
+        report = exchange_clean_csv(spark, odd_dir, run_dir)
+        exports = SnapshotStore(spark, f"{run_dir}/csv")
+        assert exports.version() == version
     for name in S.CORE_TABLES:
+        assert exports.path_of(name).endswith(S.CLEAN_CSV_NAMES[name])
         expected = clean_table(name, read_table(spark, odd_dir, name))
-        got = back.get(name)
+        got = load_typed_csv(spark, name, exports.path_of(name))
         assert got.schema == S.TYPED_SCHEMAS[name]
         assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    columns = ["table_name", "duplicates_removed", "rows_rejected", "rows_loaded"]
+    assert sorted_rows(report.select(columns)) == sorted_rows(load_typed_tables(spark, odd_dir).select(columns))
 
 
 def test_raw_exports_profile_like_the_tables(spark, small_dir):

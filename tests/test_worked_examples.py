@@ -14,7 +14,7 @@ from surplus_analytics.operators import analyses as A
 from surplus_analytics.operators import integrity as V
 from surplus_analytics.operators import reports as R
 from surplus_analytics.operators.cleaning import clean_table
-from surplus_analytics.plans.loading import load_cleaned
+from surplus_analytics.plans.loading import load_cleaned, rejected_rows
 from surplus_analytics.sources.snapshots import SnapshotStore
 from surplus_analytics.sources.tables import Tables, allowed_values_frame
 
@@ -120,5 +120,5 @@ def test_typed_load_keeps_sound_rows_and_quarantines_the_rest(spark, t):
         ("claims", 6, 1, 2, 3), ("food_listings", 6, 1, 1, 4), ("providers", 2, 0, 0, 2), ("receivers", 2, 0, 0, 2)]
     assert sorted(r.food_id for r in store.read(S.FOOD_LISTINGS).collect()) == [1, 2, 4, 5]
     assert store.read(S.CLAIMS).schema == S.TYPED_SCHEMAS[S.CLAIMS]
-    assert sorted((r.claim_id, r.rule) for r in store.quarantined(S.CLAIMS).collect()) == [
+    assert sorted((r.claim_id, r.rule) for r in rejected_rows(store, S.CLAIMS).collect()) == [
         (3, "unknown_food_id"), (5, "unknown_receiver_id")]

@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from surplus_analytics.plans import workflows
@@ -30,12 +32,27 @@ def test_parameterised_query_binds_values(spark, odd_dir):
     t = read_tables(spark, odd_dir)
     df = run_query(spark, t, "SELECT count(*) AS n FROM food_listings WHERE food_type = :ft", {"ft": "Vegan"})
     assert df.first().n == t.food_listings.where(F.col("food_type") == "Vegan").count()
-    try:
-        run_query(spark, t, "DROP TABLE food_listings")
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("a statement that is not a query must be refused")
+    with_end = "SELECT food_id FROM food_listings ORDER BY food_id DESC -- newest first\n;"
+    ids = [r.food_id for r in run_query(spark, t, with_end).collect()]
+    assert ids == sorted(ids, reverse=True)
+
+
+def test_statements_that_write_are_refused(spark, odd_dir):
+    from surplus_analytics.operators.adhoc import run_query
+
+    t = read_tables(spark, odd_dir)
+    spark.sql("CREATE TABLE IF NOT EXISTS adhoc_target (n BIGINT) USING parquet")
+    for statement in (
+        "DROP TABLE food_listings",
+        "INSERT INTO adhoc_target VALUES (1)",
+        "WITH x AS (SELECT 1L AS n) INSERT INTO adhoc_target SELECT n FROM x",
+        "FROM food_listings INSERT INTO adhoc_target SELECT food_id",
+        "SELECT 1) ; INSERT INTO adhoc_target VALUES (1",
+    ):
+        with pytest.raises(ParseException):
+            run_query(spark, t, statement)
+    assert spark.table("adhoc_target").isEmpty()
+    spark.sql("DROP TABLE adhoc_target")
 
 
 def test_shared_claim_counts_give_the_same_reports(spark, odd_dir):
@@ -64,3 +81,21 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
     assert main(["list"]) == 0
     assert main(["total_listed", small_dir, "--show", "1"]) == 0
     assert "total_listed" in capsys.readouterr().out
+    assert main(["provider_contacts_in_city", small_dir, "--set", "city=Nowhere"]) == 0
+    assert "+----+-------+" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["total_listed", small_dir, "--set", "as_of=today"])
+
+
+def test_dated_reports_can_use_the_current_date(spark):
+    from datetime import date, timedelta
+
+    from edge_fixture import LISTINGS, edge_tables
+    from surplus_analytics import schema as S
+    from surplus_analytics.operators import analyses as A
+
+    day = lambda n: (date.today() + timedelta(days=n)).isoformat()
+    rows = [(*LISTINGS[0][:3], day(n), *LISTINGS[0][4:]) for n in (-2, 2)]
+    t = edge_tables(spark).replace(food_listings=spark.createDataFrame(rows, S.RAW_SCHEMAS[S.FOOD_LISTINGS]))
+    assert A.total_available(t).first()[0] == 10
+    assert A.expired_unclaimed(t.replace(claims=t.claims.limit(0))).count() == 1
