@@ -1,124 +1,68 @@
-"""Exact quantiles of numeric columns without holding every distinct value in one task.
-
-An exact percentile aggregate keeps one entry per distinct value in a single buffer, which
-does not fit for key-like columns at scale. Here each target rank is found by bracketing:
-
-1. ``percentile_approx`` (a bounded sketch per task) gives values just below and just above
-   the wanted rank, within the current bracket;
-2. one exact aggregation counts the rows below the new bracket and inside it, which pins the
-   wanted rank inside the bracket;
-3. while a bracket still holds more than ``max_rows`` rows it is refined again (each round
-   shrinks it by about ``accuracy / 4``); then its rows are counted per distinct value (at
-   most ``max_rows`` of them) and the value at the rank is read off exactly.
-
-Every round is one or two distributed aggregations over the table; only scalars and the final
-small brackets reach the driver. Quartiles interpolate linearly between the order statistics
-around ``(n - 1) * p``, as data frame libraries do.
+"""Exact quantiles of numeric columns without holding their values in one place.
+
+The value at a rank is searched for between two values of the column. Each round splits these
+brackets at a few pivots and counts, in one aggregation over the table for all columns and ranks,
+how many rows lie up to each pivot, and which values are next to it. A bracket shrinks to the
+values actually there, so it closes on the answer however often values repeat. Only counts and
+single values reach the driver.
+
+Quartiles interpolate linearly between the order statistics around ``(n - 1) * p``, as data frame
+libraries do.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
-from functools import reduce
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Pivots of each bracket in a round.
+PIVOTS = 8
+
+
+def _between(low, high) -> list:
+    """Values that split ``low`` to ``high`` evenly, ``high`` left out."""
+    if isinstance(low, int) and isinstance(high, int):
+        return sorted({low + (high - low) * n // (PIVOTS + 1) for n in range(PIVOTS + 1)})
+    low, high = float(low), float(high)
+    steps = (low * (1 - n / (PIVOTS + 1)) + high * (n / (PIVOTS + 1)) for n in range(PIVOTS + 1))
+    return sorted({x for x in steps if low <= x < high} | {low})
 
-@dataclass
-class _Target:
-    column: str
-    rank: int  # 0-based rank among the column's non-null values
-    total: int  # the column's non-null values
-    low: object = None  # bracket bounds (inclusive); None means unbounded
-    high: object = None
-    below: int = 0  # non-null values strictly below ``low``
-    inside: int = 0  # non-null values within the bracket
-    value: object = None
-    done: bool = False
-    history: list = field(default_factory=list)
-
-
-def _within(c: Column, t: _Target) -> Column:
-    cond = c.isNotNull()
-    if t.low is not None:
-        cond = cond & (c >= F.lit(t.low))
-    if t.high is not None:
-        cond = cond & (c <= F.lit(t.high))
-    return cond
-
-
-def _refine(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
-    """Narrow each target's bracket with one sketch pass, then recount it exactly."""
-    aggs = []
-    for i, t in enumerate(targets):
-        c = F.col(t.column)
-        sub_rank = t.rank - t.below
-        m = max(t.inside, 1)
-        margin = 2.0 * m / accuracy + 1
-        q_low = min(max((sub_rank - margin) / m, 0.0), 1.0)
-        q_high = min(max((sub_rank + margin) / m, 0.0), 1.0)
-        values = F.when(_within(c, t), c)
-        aggs.append(F.percentile_approx(values, F.array(F.lit(q_low), F.lit(q_high)), accuracy).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
-    for i, t in enumerate(targets):
-        bounds = row[f"b{i}"]
-        if bounds is None:
-            continue
-        t.history.append((t.low, t.high))
-        t.low, t.high = bounds[0], bounds[1]
-    _recount(df, targets)
-
-
-def _recount(df: DataFrame, targets: list[_Target]) -> None:
-    """Exact rows below and inside each bracket; a bracket that lost its rank is widened back."""
-    aggs = []
-    for i, t in enumerate(targets):
-        c = F.col(t.column)
-        below = F.lit(False) if t.low is None else c < F.lit(t.low)
-        aggs += [F.count_if(below).alias(f"below{i}"), F.count_if(_within(c, t)).alias(f"inside{i}")]
-    row = df.agg(*aggs).first()
-    for i, t in enumerate(targets):
-        below, inside = row[f"below{i}"], row[f"inside{i}"]
-        if below <= t.rank < below + inside:
-            t.below, t.inside = below, inside
-        else:
-            # The sketch bounds missed the rank (not expected); fall back to the whole range.
-            t.low = t.high = None
-            t.below, t.inside = 0, t.total
-
-
-def _finish(df: DataFrame, targets: list[_Target]) -> None:
-    """Read each small bracket's values with their counts and pick the one at the rank."""
-    parts = [
-        df.where(_within(F.col(t.column), t))
-        .groupBy(F.col(t.column).cast("double").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit(i).alias("target"), "value", "n")
-        for i, t in enumerate(targets)
-    ]
-    rows = reduce(DataFrame.unionByName, parts).collect()
-    by_target: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        by_target.setdefault(r.target, []).append((r.value, r.n))
-    for i, t in enumerate(targets):
-        seen = t.below
-        for value, n in sorted(by_target.get(i, [])):
-            if seen + n > t.rank:
-                t.value = value
-                break
-            seen += n
-        t.done = True
+
+def values_at_ranks(df: DataFrame, ranks: dict[str, set[int]], brackets: dict[str, tuple]) -> dict[tuple[str, int], object]:
+    """The value at each 0-based rank of each column's non-null values.
+
+    ``brackets`` gives the smallest and the largest value of each column.
+    """
+    open_ = {(c, r): brackets[c] for c, own in ranks.items() for r in own}
+    found = {}
+    while True:
+        found |= {k: low for k, (low, high) in open_.items() if low == high}
+        open_ = {k: b for k, b in open_.items() if k not in found}
+        if not open_:
+            return found
+        pivots = defaultdict(set)
+        for (c, _), (low, high) in open_.items():
+            pivots[c].update(_between(low, high))
+        named = [(c, p) for c, own in pivots.items() for p in sorted(own)]
+        row = df.agg(*[
+            x for n, (c, p) in enumerate(named)
+            for x in (F.count_if(F.col(c) <= F.lit(p)).alias(f"n{n}"),
+                      F.max(F.when(F.col(c) <= F.lit(p), F.col(c))).alias(f"at{n}"),
+                      F.min(F.when(F.col(c) > F.lit(p), F.col(c))).alias(f"next{n}"))
+        ]).first()
+        for n, (c, _) in enumerate(named):
+            for (column, rank), (low, high) in open_.items():
+                if column == c and row[f"n{n}"] > rank:
+                    open_[column, rank] = low, min(high, row[f"at{n}"])
+                elif column == c:
+                    open_[column, rank] = max(low, row[f"next{n}"]), high
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: tuple[float, ...] = (0.25, 0.5, 0.75),
-    accuracy: int = 10000,
-    max_rows: int = 5000,
-    max_rounds: int = 8,
+    df: DataFrame, columns: list[str], probs: tuple[float, ...] = (0.25, 0.5, 0.75)
 ) -> dict[str, list[float | None]]:
     """Quantiles of each numeric column by linear interpolation between order statistics.
 
@@ -126,52 +70,15 @@ def exact_quantiles(
     """
     if not columns:
         return {}
-    # First pass: counts, plus sketch bounds a little below and above each quantile.
-    margin = 3.0 / accuracy
-    edges = sorted({min(max(q, 0.0), 1.0) for p in probs for q in (p - margin, p + margin)})
-    first = df.agg(
-        *[F.count(c).alias(c) for c in columns],
-        *[F.percentile_approx(c, F.array(*[F.lit(q) for q in edges]), accuracy).alias(f"e_{c}") for c in columns],
-    ).first()
-    counts = {c: first[c] for c in columns}
-    targets: dict[tuple[str, int], _Target] = {}
-    for c in columns:
-        n = counts[c]
-        bounds = dict(zip(edges, first[f"e_{c}"] or []))
-        for p in probs:
-            if n == 0:
-                continue
-            h = (n - 1) * p
-            low = bounds.get(min(max(p - margin, 0.0), 1.0))
-            high = bounds.get(min(max(p + margin, 0.0), 1.0))
-            for r in {math.floor(h), math.ceil(h)}:
-                targets.setdefault((c, r), _Target(c, r, total=n, low=low, high=high, inside=n))
-    active = list(targets.values())
-    if active:
-        _recount(df, active)
-    for _ in range(max_rounds):
-        # A bracket the sketch cannot narrow any more holds few distinct values, each repeated
-        # many times, so reading it per distinct value stays small.
-        wide = [
-            t for t in active
-            if t.inside > max_rows and (not t.history or t.history[-1] != (t.low, t.high))
-        ]
-        if not wide:
-            break
-        _refine(df, wide, accuracy)
-    if active:
-        _finish(df, active)
-
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        n = counts[c]
-        values = []
-        for p in probs:
-            if n == 0:
-                values.append(None)
-                continue
-            h = (n - 1) * p
-            lo, hi = targets[(c, math.floor(h))].value, targets[(c, math.ceil(h))].value
-            values.append(lo + (h - math.floor(h)) * (hi - lo))
-        out[c] = values
-    return out
+    ends = df.agg(*[f(c).alias(f"{f.__name__}_{n}") for n, c in enumerate(columns) for f in (F.count, F.min, F.max)]).first()
+    counts = {c: ends[f"count_{n}"] for n, c in enumerate(columns)}
+    places = {c: [(n - 1) * p for p in probs] for c, n in counts.items() if n}
+    values = values_at_ranks(
+        df, {c: {f(h) for h in own for f in (math.floor, math.ceil)} for c, own in places.items()},
+        {c: (ends[f"min_{n}"], ends[f"max_{n}"]) for n, c in enumerate(columns)})
+
+    def at(c: str, h: float) -> float:
+        low, high = (float(values[c, f(h)]) for f in (math.floor, math.ceil))
+        return low + (h - math.floor(h)) * (high - low)
+
+    return {c: [at(c, h) for h in places[c]] if c in places else [None] * len(probs) for c in columns}

@@ -68,23 +68,33 @@ def test_duplicate_count_treats_nulls_as_equal(spark):
     assert P.duplicate_count({"t": df}).first().duplicate_rows == 3
 
 
-def test_exact_quantiles_match_interpolation_with_heavy_duplicates(spark):
+def test_exact_quantiles_match_interpolation(spark):
     from surplus_analytics.operators.quantiles import exact_quantiles
 
-    # Made-up values: one value holds a third of the rows, others spread out, some nulls.
-    values = [7] * 3000 + list(range(6000)) + [None] * 50
-    df = spark.createDataFrame([(v,) for v in values], "x BIGINT").repartition(4)
-    got = exact_quantiles(df, ["x"], (0.25, 0.5, 0.75), accuracy=100, max_rows=50)["x"]
-    ordered = sorted(v for v in values if v is not None)
-    n = len(ordered)
-
-    def interpolate(p):
-        h = (n - 1) * p
+    # Made-up values: heavy repeats, negative numbers, fractions, very large numbers and nulls.
+    columns = {
+        "repeats": [7] * 3000 + list(range(2000)),
+        "negative": [(-1) ** n * n * n for n in range(4000)] + [None] * 1000,
+        "fractions": [1 / (n + 1) for n in range(4999)] + [-2.5],
+        "large": [n * 10**14 - 2**62 for n in range(5000)],
+        "one": [None] * 4999 + [3],
+        "none": [None] * 5000,
+    }
+    types = {"fractions": "DOUBLE"}
+    df = spark.createDataFrame(
+        list(zip(*columns.values())), ", ".join(f"{c} {types.get(c, 'BIGINT')}" for c in columns)).repartition(4)
+    got = exact_quantiles(df, list(columns), (0.25, 0.5, 0.75))
+
+    def interpolate(values, p):
+        ordered = sorted(v for v in values if v is not None)
+        if not ordered:
+            return None
+        h = (len(ordered) - 1) * p
         lo = int(h)
-        hi = min(lo + 1, n - 1)
-        return ordered[lo] + (h - lo) * (ordered[hi] - ordered[lo])
+        hi = min(lo + 1, len(ordered) - 1)
+        return ordered[lo] + (h - lo) * (float(ordered[hi]) - float(ordered[lo]))
 
-    assert got == [interpolate(p) for p in (0.25, 0.5, 0.75)]
+    assert got == {c: [interpolate(v, p) for p in (0.25, 0.5, 0.75)] for c, v in columns.items()}
 
 
 def test_describe_handles_all_null_numbers_and_empty_tables(spark):
