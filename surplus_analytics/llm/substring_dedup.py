@@ -147,7 +147,8 @@ def _shared_windows(window: int):
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(key_a, key_b, spans) for texts with repeated windows; a span is (first word, word after)."""
     found = stored(segments(docs, window), "segments")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored before the join, so that Spark can split the rows of an anchor that is very common.
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     found = stored(found.join(anchors, "anchor"), "repeated_anchors")
 
     distinct = found.groupBy("anchor", "segment", "windows").agg(
