@@ -417,6 +417,11 @@ def delete_receivers(t: Tables, deletions: DataFrame) -> ChangeResult:
     )
 
 
+def delete_known_receivers(t: Tables, deletions: DataFrame) -> ChangeResult:
+    """As ``delete_receivers``, but claims naming an id that no receiver has stay."""
+    return delete_receivers(t, deletions.join(t.receivers.select("receiver_id"), "receiver_id", "left_semi"))
+
+
 def surviving_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, key_value) for every row of the given tables, repeats kept: what a cascade
     left standing."""

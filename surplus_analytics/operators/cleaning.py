@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -51,3 +51,35 @@ def clean_table(name: str, df: DataFrame) -> DataFrame:
     """Clean one raw table and give it its typed schema's column order."""
     cleaned = CLEANERS[name](df)
     return cleaned.select(*[F.col(f.name).cast(f.dataType) for f in S.TYPED_SCHEMAS[name].fields])
+
+
+def standard_value(column: str, list_name: str, allowed: DataFrame) -> Column:
+    """The allowed spelling of a hand-typed value: the list's value that equals it but for case and
+    outer spaces. A value on the list, or like none on it, stays as it is."""
+    own = allowed.where(F.col("column_name") == list_name)
+    plain = lambda c: F.lower(F.trim(c))
+    spellings = own.groupBy(plain("value").alias("plain")).agg(F.min("value").alias("value"))
+    known = own.agg(F.collect_set("value")).scalar()
+    by_plain = spellings.agg(F.map_from_entries(F.collect_list(F.struct("plain", "value")))).scalar()
+    value = F.col(column)
+    return F.when(F.array_contains(known, value), value).otherwise(F.coalesce(by_plain[plain(value)], value))
+
+
+def standardised(df: DataFrame, table: str, allowed: DataFrame) -> DataFrame:
+    """The table with its categories and statuses in their allowed spelling."""
+    changed = {c: standard_value(c, name, allowed) for owner, c, name in S.DOMAIN_COLUMNS if owner == table}
+    return df.withColumns(changed)
+
+
+def off_list_values(df: DataFrame, table: str, allowed: DataFrame) -> DataFrame:
+    """Each stored value that is not on its list, what it becomes (null if it stays), and its rows."""
+    entries = []
+    for owner, column, name in S.DOMAIN_COLUMNS:
+        if owner == table:
+            known = allowed.where(F.col("column_name") == name).agg(F.collect_set("value")).scalar()
+            entries.append(F.when(~F.array_contains(known, F.col(column)), F.struct(
+                F.lit(column).alias("column_name"), F.col(column).alias("value"),
+                F.nullif(standard_value(column, name, allowed), F.col(column)).alias("standard_value"))))
+    found = df.select(F.inline(F.array_compact(F.array(*entries))))
+    return found.groupBy(F.lit(table).alias("table_name"), "column_name", "value", "standard_value").agg(
+        F.count(F.lit(1)).alias("row_count"))

@@ -258,3 +258,35 @@ def claim_timing_by_food_type(t: Tables) -> DataFrame:
             "after_expiry",
         )
     )
+
+
+def provider_retention(t: Tables) -> DataFrame:
+    """Per month of readable expiry, the known providers with a lot in it and how many of them had
+    one the month before; retention_pct is their share of the providers active then."""
+    month = F.trunc(parse_expiry("expiry_date"), "month").alias("listing_month")
+    active = (
+        t.food_listings.select("provider_id", month)
+        .where(F.col("listing_month").isNotNull())
+        .distinct()
+        .join(t.providers.select("provider_id"), "provider_id", "left_semi")
+    )
+    following = active.select("provider_id", F.add_months("listing_month", 1).alias("listing_month"), F.lit(1).alias("before"))
+    months = active.join(following, ["provider_id", "listing_month"], "left").groupBy("listing_month").agg(
+        F.count(F.lit(1)).alias("active_providers"), F.count("before").alias("retained_providers"))
+    earlier = months.select(F.add_months("listing_month", 1).alias("listing_month"), F.col("active_providers").alias("earlier"))
+    return months.join(earlier, "listing_month", "left").select(
+        "listing_month", "active_providers", "retained_providers",
+        round_percentage("retained_providers", "earlier").alias("retention_pct"))
+
+
+def rescued_quantity_by_month(t: Tables) -> DataFrame:
+    """Per month of expiry (null if unreadable), the listed quantity, the part on lots with a
+    completed claim, and the part on lots without any claim."""
+    lots = t.food_listings.select(
+        "food_id", "quantity", F.trunc(parse_expiry("expiry_date"), "month").alias("expiry_month"))
+    part = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("quantity"))), F.lit(0)).cast("long")
+    months = lots.join(claim_counts_by_food(t), "food_id", "left").groupBy("expiry_month").agg(
+        part(F.lit(True)).alias("listed_quantity"),
+        part(F.col("n_completed") > 0).alias("rescued_quantity"),
+        part(F.col("n_claims").isNull()).alias("unclaimed_quantity"))
+    return months.select("*", round_percentage("rescued_quantity", "listed_quantity").alias("rescued_pct"))

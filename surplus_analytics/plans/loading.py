@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators.cleaning import clean_table
+from ..operators.cleaning import clean_table, off_list_values, standardised
 from ..operators.loading import LOADED, checked_rows
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
 from ..sources.csv_io import load_typed_csv, read_raw_csv, write_clean_csv
 from ..sources.snapshots import SnapshotStore
-from ..sources.tables import read_table
+from ..sources.tables import read_allowed_values, read_table
 
 
 def clean_store(spark: SparkSession) -> SnapshotStore:
@@ -147,3 +147,13 @@ def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         t: lowercase_columns(read_raw_csv(spark, f"{folder.rstrip('/')}/{S.RAW_CSV_NAMES[t]}"))
         for t in S.CORE_TABLES
     }
+
+
+def standardise_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables with categories and statuses in their allowed spelling, and report every
+    value that was not on its list."""
+    allowed = read_allowed_values(spark, data_dir)
+    tables = {t: read_table(spark, data_dir, t) for t in (S.PROVIDERS, S.FOOD_LISTINGS, S.CLAIMS)}
+    store = SnapshotStore(spark, new_run_folder(spark, "standardised"))
+    store.commit({t: standardised(df, t, allowed) for t, df in tables.items()})
+    return reduce(DataFrame.unionByName, [off_list_values(df, t, allowed) for t, df in tables.items()])

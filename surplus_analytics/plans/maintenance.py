@@ -9,7 +9,10 @@ snapshot (so the returned plan starts at the written files, not at the batch's l
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import changes as M
@@ -137,3 +140,33 @@ def change_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, S.RECEIVER_DELETIONS),
         read_allowed_values(spark, data_dir),
     )
+
+
+def apply_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the provider, receiver, listing and claim batches one after another, publish the four
+    tables together, and report per table the rows before and after and the changes rejected."""
+    before, allowed = read_tables(spark, data_dir), read_allowed_values(spark, data_dir)
+    store = _store(spark, "apply_all_changes", before)
+    stage = store.begin()
+    steps = {
+        S.PROVIDERS: (S.PROVIDER_CHANGES, lambda t, batch: M.apply_provider_changes(t, batch, allowed)),
+        S.RECEIVERS: (S.RECEIVER_DELETIONS, M.delete_known_receivers),
+        S.FOOD_LISTINGS: (S.LISTING_CHANGES, lambda t, batch: M.apply_listing_changes(t, batch, allowed)),
+        S.CLAIMS: (S.CLAIM_CHANGES, lambda t, batch: M.apply_claim_changes(t, batch, allowed)),
+    }
+    after, counts = before, []
+    count = lambda df: df.agg(F.count(F.lit(1))).scalar()
+    for table, (name, apply) in steps.items():
+        batch = read_table(spark, data_dir, name)
+        result = apply(after, batch)
+        after = after.replace(**{n: stage.write_step(name, n, df) for n, df in result.tables.items()})
+        rejected = stage.quarantine(name, result.rejected)
+        counts.append((table, count(batch), count(rejected)))
+    stage.commit()
+    one = spark.range(1)
+    return reduce(DataFrame.unionByName, [
+        one.select(
+            F.lit(table).alias("table_name"), count(before.get(table)).alias("rows_before"), read.alias("changes_read"),
+            rejected.alias("changes_rejected"), count(after.get(table)).alias("rows_after"))
+        for table, read, rejected in counts
+    ])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analyses as A
+from ..operators import redistribution as D
 from ..operators import reports as R
 from ..operators import search as L
 from ..operators.analyses import DateLike
@@ -167,6 +168,22 @@ def monthly_supply_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame
     return R.monthly_supply_by_food_type(read_tables(spark, data_dir))
 
 
+def provider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.provider_retention(read_tables(spark, data_dir))
+
+
+def rescued_quantity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rescued_quantity_by_month(read_tables(spark, data_dir))
+
+
+def redistribution_plan(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    return D.redistribution_plan(read_tables(spark, data_dir), as_of)
+
+
+def waste_risk(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    return D.waste_risk(read_tables(spark, data_dir), as_of)
+
+
 # ---------------------------------------------------------------------------------------------
 # Search and filter lists
 
