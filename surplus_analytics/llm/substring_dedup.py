@@ -118,7 +118,9 @@ def _sample_words(picked: DataFrame, window: int, shards: int) -> DataFrame:
                         [pa.array(x, kind) for x, kind in zip(zip(*out), kinds)],
                         names=["shard", "anchor", "segment", "copies", "first", "words"])
 
-    return picked.select("text", "picked").mapInArrow(
+    # The row is not needed here. With it, the shuffled texts are the same as in the join that cuts
+    # the passages out, so Spark shuffles them once.
+    return picked.select("text", "picked", "row").mapInArrow(
         run, "shard long, anchor long, segment long, copies long, first int, words binary")
 
 
@@ -145,7 +147,10 @@ def _shared_windows(window: int):
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(key_a, key_b, spans) for texts with repeated windows; a span is (first word, word after)."""
+    """(key_a, key_b, spans) for texts with repeated windows; a span is (first word, word after).
+
+    ``docs`` has columns row, text, key_a and key_b.
+    """
     found = stored(segments(docs, window), "segments")
     # Stored before the join, so that Spark can split the rows of an anchor that is very common.
     anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
@@ -200,10 +205,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     other count as separate texts. A null text stays null and counts as having no words.
     """
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    texts = _keyed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
-    spans = repeated_spans(texts, window)
     rows = docs.select(F.struct(*[c for c in kept if c != text_col]).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    joined = _keyed(rows, "id", "text").join(spans, KEYS, "left").select("row", "text", "spans")
+    rows = _keyed(rows, "id", "text").drop("id")
+    joined = rows.join(repeated_spans(rows, window), KEYS, "left").select("row", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
