@@ -53,16 +53,20 @@ def clean_table(name: str, df: DataFrame) -> DataFrame:
     return cleaned.select(*[F.col(f.name).cast(f.dataType) for f in S.TYPED_SCHEMAS[name].fields])
 
 
+def allowed_set(allowed: DataFrame, list_name: str) -> Column:
+    """The values of one allowed list as an array, read inside the plan that uses it."""
+    return allowed.where(F.col("column_name") == list_name).agg(F.collect_set("value")).scalar()
+
+
 def standard_value(column: str, list_name: str, allowed: DataFrame) -> Column:
     """The allowed spelling of a hand-typed value: the list's value that equals it but for case and
     outer spaces. A value on the list, or like none on it, stays as it is."""
     own = allowed.where(F.col("column_name") == list_name)
     plain = lambda c: F.lower(F.trim(c))
     spellings = own.groupBy(plain("value").alias("plain")).agg(F.min("value").alias("value"))
-    known = own.agg(F.collect_set("value")).scalar()
     by_plain = spellings.agg(F.map_from_entries(F.collect_list(F.struct("plain", "value")))).scalar()
     value = F.col(column)
-    return F.when(F.array_contains(known, value), value).otherwise(F.coalesce(by_plain[plain(value)], value))
+    return F.when(F.array_contains(allowed_set(allowed, list_name), value), value).otherwise(F.coalesce(by_plain[plain(value)], value))
 
 
 def standardised(df: DataFrame, table: str, allowed: DataFrame) -> DataFrame:
@@ -76,8 +80,8 @@ def off_list_values(df: DataFrame, table: str, allowed: DataFrame) -> DataFrame:
     entries = []
     for owner, column, name in S.DOMAIN_COLUMNS:
         if owner == table:
-            known = allowed.where(F.col("column_name") == name).agg(F.collect_set("value")).scalar()
-            entries.append(F.when(~F.array_contains(known, F.col(column)), F.struct(
+            listed = F.array_contains(allowed_set(allowed, name), F.col(column))
+            entries.append(F.when(~listed, F.struct(
                 F.lit(column).alias("column_name"), F.col(column).alias("value"),
                 F.nullif(standard_value(column, name, allowed), F.col(column)).alias("standard_value"))))
     found = df.select(F.inline(F.array_compact(F.array(*entries))))

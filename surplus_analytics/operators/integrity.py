@@ -2,8 +2,7 @@
 
 Instead of rejecting one row at a time as it is typed, these return every offender of a
 table at once, ready to be quarantined. Parent keys are reduced to distinct sets before any
-anti join, and the allowed-value lists are a fixed 18-row domain table, which is the only
-side ever broadcast explicitly.
+anti join, and values are looked up in their allowed list without a join.
 """
 
 from __future__ import annotations
@@ -15,28 +14,17 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..sources.tables import Tables
+from .cleaning import allowed_set
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def allowed_list(allowed: DataFrame, list_name: str) -> DataFrame:
-    """The values of one allowed list, as a broadcastable one-column frame. allowed_values is
-    a fixed domain table (one row per permitted value), so its size is bounded by design."""
-    return F.broadcast(
-        allowed.where(F.col("column_name") == list_name).select(F.col("value").alias("_allowed")).distinct()
-    )
-
-
 def with_allowed_flag(df: DataFrame, column: str, list_name: str, allowed: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``column`` is null or exactly one of the list's values."""
-    values = allowed_list(allowed, list_name).withColumn(flag, F.lit(True))
-    return (
-        df.join(values, df[column] == values["_allowed"], "left")
-        .drop("_allowed")
-        .withColumn(flag, F.col(column).isNull() | F.coalesce(F.col(flag), F.lit(False)))
-    )
+    listed = F.array_contains(allowed_set(allowed, list_name), F.col(column))
+    return df.withColumn(flag, F.col(column).isNull() | listed)
 
 
 def with_known_flag(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
@@ -110,8 +98,7 @@ def out_of_domain_rows(df: DataFrame, table: str, allowed: DataFrame) -> DataFra
         rules["quantity"] = F.col("quantity") < 0
     for owner, column, list_name in S.DOMAIN_COLUMNS:
         if owner == table:
-            values = allowed.where(F.col("column_name") == list_name).agg(F.collect_set("value")).scalar()
-            rules[column] = ~F.array_contains(values, F.col(column))
+            rules[column] = ~F.array_contains(allowed_set(allowed, list_name), F.col(column))
     broken = [
         F.when(rule, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
         for c, rule in rules.items()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,13 @@ from ..sources.snapshots import SnapshotStore
 from ..sources.tables import read_allowed_values, read_table
 
 
-def clean_store(spark: SparkSession) -> SnapshotStore:
-    """Where clean copies are published, under the session's shared work folder."""
-    return SnapshotStore(spark, f"{work_root(spark)}/surplus/clean")
+def clean_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
+    """Where the clean copies of one data folder are published, under the shared work folder."""
+    return SnapshotStore(spark, f"{work_root(spark)}/surplus/clean/{sha256(data_dir.encode()).hexdigest()[:16]}")
 
 
 def _clean(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    store = clean_store(spark)
+    store = clean_store(spark, data_dir)
     store.commit({table: clean_table(table, read_table(spark, data_dir, table))})
     return store.read(table)
 
