@@ -1,10 +1,10 @@
 """Exact quantiles of numeric columns without holding their values in one place.
 
-The value at a rank is searched for between two values of the column. Each round splits these
-brackets at a few pivots and counts, in one aggregation over the table for all columns and ranks,
-how many rows lie up to each pivot, and which values are next to it. A bracket shrinks to the
-values actually there, so it closes on the answer however often values repeat. Only counts and
-single values reach the driver.
+The value at a rank is searched for between two values of the column. Each round cuts these
+brackets at a few pivots and takes the count, smallest and largest value of every interval, in one
+aggregation that reads this column alone. The interval that holds the rank is the next bracket. It
+reaches no further than the values actually there, so it closes on the answer however often values
+repeat. Only these few numbers reach the driver.
 
 Quartiles interpolate linearly between the order statistics around ``(n - 1) * p``, as data frame
 libraries do.
@@ -13,13 +13,12 @@ libraries do.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Pivots of each bracket in a round.
-PIVOTS = 8
+PIVOTS = 24
 
 
 def _between(low, high) -> list:
@@ -31,34 +30,29 @@ def _between(low, high) -> list:
     return sorted({x for x in steps if low <= x < high} | {low})
 
 
-def values_at_ranks(df: DataFrame, ranks: dict[str, set[int]], brackets: dict[str, tuple]) -> dict[tuple[str, int], object]:
-    """The value at each 0-based rank of each column's non-null values.
+def _intervals(df: DataFrame, column: str, pivots: list) -> list[tuple]:
+    """(rows, smallest, largest) of the column's intervals that end at the pivots, in order."""
+    value, number = F.col(column), F
+    for n, pivot in enumerate(pivots):
+        number = number.when(value <= F.lit(pivot), n)
+    rows = df.where(value.isNotNull()).select(value.alias("value"), number.otherwise(len(pivots)).alias("number"))
+    found = rows.groupBy("number").agg(F.count(F.lit(1)), F.min("value"), F.max("value")).collect()
+    return [tuple(r)[1:] for r in sorted(found, key=lambda r: r[0])]
 
-    ``brackets`` gives the smallest and the largest value of each column.
-    """
-    open_ = {(c, r): brackets[c] for c, own in ranks.items() for r in own}
-    found = {}
-    while True:
-        found |= {k: low for k, (low, high) in open_.items() if low == high}
-        open_ = {k: b for k, b in open_.items() if k not in found}
-        if not open_:
-            return found
-        pivots = defaultdict(set)
-        for (c, _), (low, high) in open_.items():
-            pivots[c].update(_between(low, high))
-        named = [(c, p) for c, own in pivots.items() for p in sorted(own)]
-        row = df.agg(*[
-            x for n, (c, p) in enumerate(named)
-            for x in (F.count_if(F.col(c) <= F.lit(p)).alias(f"n{n}"),
-                      F.max(F.when(F.col(c) <= F.lit(p), F.col(c))).alias(f"at{n}"),
-                      F.min(F.when(F.col(c) > F.lit(p), F.col(c))).alias(f"next{n}"))
-        ]).first()
-        for n, (c, _) in enumerate(named):
-            for (column, rank), (low, high) in open_.items():
-                if column == c and row[f"n{n}"] > rank:
-                    open_[column, rank] = low, min(high, row[f"at{n}"])
-                elif column == c:
-                    open_[column, rank] = max(low, row[f"next{n}"]), high
+
+def values_at_ranks(df: DataFrame, column: str, ranks: set[int], low, high) -> dict[int, object]:
+    """The value at each 0-based rank of the column's non-null values, which go from low to high."""
+    brackets = dict.fromkeys(ranks, (low, high))
+    while open_ := {r: b for r, b in brackets.items() if b[0] != b[1]}:
+        intervals = _intervals(df, column, sorted({p for b in open_.values() for p in _between(*b)}))
+        for rank, bracket in open_.items():
+            left = rank
+            for count, low, high in intervals:
+                if left < count:
+                    brackets[rank] = max(low, bracket[0]), min(high, bracket[1])
+                    break
+                left -= count
+    return {r: low for r, (low, _) in brackets.items()}
 
 
 def exact_quantiles(
@@ -73,12 +67,13 @@ def exact_quantiles(
     ends = df.agg(*[f(c).alias(f"{f.__name__}_{n}") for n, c in enumerate(columns) for f in (F.count, F.min, F.max)]).first()
     counts = {c: ends[f"count_{n}"] for n, c in enumerate(columns)}
     places = {c: [(n - 1) * p for p in probs] for c, n in counts.items() if n}
-    values = values_at_ranks(
-        df, {c: {f(h) for h in own for f in (math.floor, math.ceil)} for c, own in places.items()},
-        {c: (ends[f"min_{n}"], ends[f"max_{n}"]) for n, c in enumerate(columns)})
+    values = {
+        c: values_at_ranks(df, c, {f(h) for h in places[c] for f in (math.floor, math.ceil)}, ends[f"min_{n}"], ends[f"max_{n}"])
+        for n, c in enumerate(columns) if c in places
+    }
 
     def at(c: str, h: float) -> float:
-        low, high = (float(values[c, f(h)]) for f in (math.floor, math.ceil))
+        low, high = (float(values[c][f(h)]) for f in (math.floor, math.ceil))
         return low + (h - math.floor(h)) * (high - low)
 
     return {c: [at(c, h) for h in places[c]] if c in places else [None] * len(probs) for c in columns}
