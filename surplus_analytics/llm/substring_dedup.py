@@ -5,8 +5,8 @@ Repeats are found in three steps, none of which compares documents with each oth
 
 1. Each window is named by an anchor, the smallest hash of the short word runs inside it. Equal
    windows have equal anchors. Neighbouring windows with one anchor form a segment.
-2. Anchors that occur once are dropped. Segments that occur as a whole more than once are
-   repeated as a whole.
+2. Anchors that occur once are dropped, unless a window repeats inside their segment, as in a
+   word said over and over. Segments that occur as a whole more than once are repeated as a whole.
 3. What is left are segments that may share some windows. They are dealt by anchor to reference
    shards of bounded size. Each shard gets a suffix automaton, and its segments stream through
    it for the number of times that each window occurs.
@@ -51,7 +51,10 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(docs: DataFrame, window: int) -> DataFrame:
-    """(key_a, key_b, start, windows, anchor, segment): neighbouring windows with one anchor."""
+    """(key_a, key_b, start, windows, anchor, segment, periodic): neighbouring windows with one anchor.
+
+    periodic tells that a window occurs more than once in the segment.
+    """
     short = max(1, window // 3)
     most = window - short + 1
 
@@ -79,13 +82,19 @@ def segments(docs: DataFrame, window: int) -> DataFrame:
                 doc = np.searchsorted(first, start, "right") - 1
                 keys = [batch.column(k).to_numpy()[row + doc] for k in (0, 1)]
                 hashes = sequence_hashes(sums, start, start + windows + window - 1)
+                each = sequence_hashes(sums, at, at + window)
+                owner = np.repeat(np.arange(len(cut)), windows)
+                periodic = np.zeros(len(cut), bool)
+                for apart in range(1, min(most, len(at))):
+                    same = np.flatnonzero(each[apart:] == each[:-apart])
+                    periodic[owner[same[owner[same] == owner[same + apart]]]] = True
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (*keys, (start - first[doc]).astype(np.int32), windows.astype(np.int32),
-                                           anchors[cut].view(np.int64), hashes.view(np.int64))],
-                    names=[*KEYS, "start", "windows", "anchor", "segment"])
+                                           anchors[cut].view(np.int64), hashes.view(np.int64), periodic)],
+                    names=[*KEYS, "start", "windows", "anchor", "segment", "periodic"])
 
     return docs.select(*KEYS, "text").mapInArrow(
-        run, "key_a long, key_b long, start int, windows int, anchor long, segment long")
+        run, "key_a long, key_b long, start int, windows int, anchor long, segment long, periodic boolean")
 
 
 def _sample_words(picked: DataFrame, window: int, shards: int) -> DataFrame:
@@ -153,14 +162,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     found = stored(segments(docs, window), "segments")
     # Stored before the join, so that Spark can split the rows of an anchor that is very common.
-    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"))
+    anchors = stored(anchors.where("n > 1 or periodic").select("anchor"), "anchors")
     found = stored(found.join(anchors, "anchor"), "repeated_anchors")
 
     distinct = found.groupBy("anchor", "segment", "windows").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*KEYS, "start")).alias("sample"))
+        F.count("*").alias("copies"), F.max("periodic").alias("periodic"),
+        F.min(F.struct(*KEYS, "start")).alias("sample"))
     distinct = stored(distinct, "distinct_segments")
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where(
-        "n > 1 and least = 1").select("anchor", (F.col("n") > SHARD_SEGMENTS).alias("alone"))
+    shared = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least"), F.max("periodic").alias("periodic")).where(
+        "least = 1 and (n > 1 or periodic)").select("anchor", (F.col("n") > SHARD_SEGMENTS).alias("alone"))
     unsure = distinct.join(shared, "anchor")
     shards = 1 + distinct.where("copies = 1").count() // SHARD_SEGMENTS
     picked = unsure.groupBy(*[F.col(f"sample.{k}").alias(k) for k in KEYS]).agg(

@@ -57,6 +57,18 @@ def test_crowded_anchors_are_dealt_by_window(spark, monkeypatch):
     assert found_result(spark.createDataFrame(rows, "doc_id long, text string"), 8) == plain_result(rows, 8)
 
 
+def test_short_periodic_runs_that_occur_once(spark, monkeypatch):
+    # Made-up texts: each repeats words of its own, for just over one window to just under two.
+    rows = [(100 * period + n, " ".join(f"p{period}n{n}w{k % period}" for k in range(n)))
+            for period in (1, 2, 7, 24) for n in range(34, 61)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = plain_result(rows, 35)
+    assert (140, 40, 40) in [r[:3] for r in expected]
+    assert found_result(docs, 35) == expected
+    monkeypatch.setattr(substring_dedup, "SHARD_SEGMENTS", 1)
+    assert found_result(docs, 35) == expected
+
+
 def test_other_columns_and_white_space_stay(spark):
     shared = " ".join(f"w{k}" for k in range(6))
     rows = [(1, f"one\n two {shared}\nthree", "x"), (2, f"{shared} four", None)]
