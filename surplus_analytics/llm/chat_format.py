@@ -47,7 +47,7 @@ def format_chats(turns: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(tokenizer_file)
-        turn_id, text_id, end_id = range(encoding.n_vocab + 1, encoding.n_vocab + 4)
+        turn_id, text_id, end_id = range(encoding.n_vocab, encoding.n_vocab + 3)
         chat, place = object(), 0
         for batch in batches:
             if not len(batch):
@@ -82,7 +82,7 @@ def format_chats(turns: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> DataFr
 def read_turns(ids: np.ndarray, mask: np.ndarray, tokenizer_file: str = DEFAULT_FILE) -> tuple[str, str, str, str]:
     """Role, text, text under the loss mask, and formatted text of one turn's tokens."""
     encoding = byte_level_encoding(tokenizer_file)
-    marks = np.flatnonzero(ids > encoding.n_vocab)
+    marks = np.flatnonzero(ids >= encoding.n_vocab)
     decode = lambda part: encoding.decode_bytes(part.tolist()).decode()
     role, text = (decode(ids[a + 1 : b]) for a, b in zip(marks, marks[1:]))
     formatted = f"{MARKERS[0]}{role}{MARKERS[1]}{text}{MARKERS[2]}"

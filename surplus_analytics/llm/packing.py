@@ -29,8 +29,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(id_col, piece, start, length, ids): the tokens of each document and ``end_id``, in pieces.
 
     Documents up to ``capacity`` tokens are one piece. Longer ones are cut so that every piece
-    but the first is full. ids holds little-endian unsigned 32-bit numbers. A null text counts as
-    empty.
+    but the first is full. ids holds little-endian unsigned 32-bit numbers. The
+    string of an added token, such as <|endoftext|>, is one token. A null text counts as empty.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             rows, cuts, ids = [], [], []
             for n, text in enumerate(batch.column(1)):
-                tokens = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                tokens = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 first = (len(tokens) - 1) % capacity + 1
                 starts = [0, *range(first, len(tokens), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(tokens)])):

@@ -26,12 +26,14 @@ def _bytes_by_sign() -> dict[str, int]:
 def byte_level_encoding(path: str = DEFAULT_FILE) -> tiktoken.Encoding:
     """The tokenizer in ``path``, several times faster than the library that wrote the file.
 
-    Special tokens are left out, so their strings are ordinary text. Ids must follow the order
-    of the merges, as they do in files of this kind.
+    Added tokens have their own ids, which ``encode`` gives for their strings if they are allowed.
+    Ids must follow the order of the merges, as they do in files of this kind.
     """
     with open(os.path.expandvars(path), encoding="utf-8") as f:
         spec = json.load(f)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    if any(t[rule] for t in spec["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")):
+        raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
     sign = _bytes_by_sign()
     ranks = {bytes(sign[c] for c in token): n for token, n in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

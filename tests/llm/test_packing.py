@@ -17,11 +17,17 @@ def made_up_rows():
     return rows + [(900, None), (901, ""), (902, "same"), (902, "same"), (None, "same"), (903, " " * 5000), (904, "x" * 30000)]
 
 
-def test_ids_equal_the_tokenizer_library():
+def library_ids(texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
-    for _, text in made_up_rows():
-        assert byte_level_encoding().encode_ordinary(text or "") == library.encode(text or "", add_special_tokens=False).ids
+    return [x.ids for x in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+def test_ids_equal_the_tokenizer_library():
+    texts = [text or "" for _, text in made_up_rows()]
+    texts += ["<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext|", "x<|endoftext|>y"]
+    for text, ids in zip(texts, library_ids(texts)):
+        assert byte_level_encoding().encode(text, allowed_special="all") == ids
+    assert byte_level_encoding().encode("<|endoftext|>", allowed_special="all") == [50256]
 
 
 def test_sequences_hold_every_document(spark, monkeypatch):
@@ -43,8 +49,8 @@ def test_sequences_hold_every_document(spark, monkeypatch):
     assert len(places) <= 1.03 * tokens / 1024 + 1
 
     expected = []
-    for doc, text in rows:
-        ids = np.array([*byte_level_encoding().encode_ordinary(text or ""), 2], "<u4")
+    for (doc, _), own in zip(rows, library_ids([text for _, text in rows])):
+        ids = np.array([*own, 2], "<u4")
         first = len(ids) % 1024 or 1024
         cuts = [0, *range(first, len(ids), 1024), len(ids)]
         expected += [(doc, n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
