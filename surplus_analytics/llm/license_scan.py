@@ -6,6 +6,7 @@ these places are aligned, so the work on other text is one hash look-up for each
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -75,16 +76,22 @@ def _hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 
 class LicenseFinder:
-    """Finds quotes of (licence, text) templates; texts must be in lower case."""
+    """Finds quotes of (licence, text) templates; texts must be in lower case.
+
+    Phrases in braces tell a licence apart from others with like wording. A quote has to hold each
+    of them whole, with no other word in between.
+    """
 
     def __init__(self, templates: list[tuple[str, str]], min_coverage: float = MIN_COVERAGE) -> None:
         self.names = [name for name, _ in templates]
         self.min_coverage = min_coverage
         self.words: list[list[int]] = []
+        self.phrases: list[list[tuple[int, int]]] = []
         pairs = []
         for _, text in templates:
-            ((_, words, _),) = _hashed_words(pa.array([text.lower()]))
+            ((_, words, first),) = _hashed_words(pa.array(re.split("[{}]", text.lower())))
             self.words.append(words.tolist())
+            self.phrases.append(list(zip(first[1::2].tolist(), first[2::2].tolist())))
             own = self._pairs(words)
             once = np.flatnonzero(np.isin(own, [p for p, n in Counter(own.tolist()).items() if n == 1]))
             pairs += [(own[at], len(self.words) - 1, at) for at in once]
@@ -99,6 +106,10 @@ class LicenseFinder:
         at = np.arange(max(0, len(words) - 1))
         return sequence_hashes(sequence_sums(words), at, at + 2)
 
+    def _told_apart(self, owner: int, aligned: list[tuple[int, int]]) -> bool:
+        place = {b: a for a, b in aligned}
+        return all(c in place and all(place.get(n) == place[c] + n - c for n in range(c, d)) for c, d in self.phrases[owner])
+
     def _places(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(template, first word, last word) of runs of pairs that come in the template's order."""
         pairs = self._pairs(words)
@@ -139,7 +150,7 @@ class LicenseFinder:
                 end = min(first[text + 1], end + slack + 1, after[1] if after[0] == owner else len(words))
                 aligned = patience_alignment(words[begin:end].tolist(), template)
                 coverage = len(aligned) / len(template)
-                if coverage >= self.min_coverage:
+                if coverage >= self.min_coverage and self._told_apart(owner, aligned):
                     start = int(begin - first[text])
                     found.setdefault(text, []).append(
                         (-len(aligned), -coverage, start + aligned[0][0], start + aligned[-1][0] + 1, self.names[owner]))
@@ -155,7 +166,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   templates: list[tuple[str, str]] = LICENSE_TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """(id_col, license, coverage, first_word, word_after, aligned_words) of each licence notice.
 
-    coverage is the share of the template's words that the text has in the same order. Words are
+    coverage is the share of the template's words that the text has in the same order. Phrases that
+    a template has in braces, which tell its licence apart, must be there whole. Words are
     runs of letters and digits, without regard to case, and are counted from 0. Texts that are
     null, empty or without a notice give no row; repeated rows give theirs each time.
     """

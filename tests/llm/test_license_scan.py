@@ -33,6 +33,24 @@ def test_notices_are_found_once_each(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_like_wording_is_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    notices = [
+        ("Released under the BSD License", ["BSD"]), ("Licensed under the Apache License", ["Apache"]),
+        ("Licensed under the Apache License, Version 2.0", ["Apache-2.0"]), ("Released under the Foo License", []),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]), ("Licensed under the GNU General Public License v2", ["GPL-2.0"]),
+        (gnu.format("General Public License", 3), ["GPL-3.0"]), (gnu.format("General Public License", 2), ["GPL-2.0"]),
+        (gnu.format("Affero General Public License", 3), ["AGPL-3.0"]),
+        (gnu.format("Lesser General Public License", 3), ["LGPL-3.0"]),
+        (gnu.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]), (gnu.format("Other General Public License", 3), []),
+        ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]), ("Licensed under CC BY 3.0", []),
+        ("Licensed under the Mozilla Public License, version 2.0", ["MPL-2.0"]), ("Released under the Unlicense", ["Unlicense"])]
+    docs = spark.createDataFrame([(n, f"x {text}. y") for n, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert found == [(n, name) for n, (_, names) in enumerate(notices) for name in names]
+
+
 def test_alignment_is_in_order_and_finds_all_of_an_edited_text():
     rng = random.Random(2)
     for _ in range(200):
