@@ -100,7 +100,7 @@ def chat_digests(formatted: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
-        chat = None
+        chat = no_chat = object()
 
         def record(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
@@ -112,7 +112,7 @@ def chat_digests(formatted: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> Da
             done = []
             for conv, place, ids, mask in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 if place == 0:
-                    if chat is not None:
+                    if chat is not no_chat:
                         done.append(row())
                     chat, count, loss_chars, chars, turns, loss = conv, 0, 0, 0, sha256(), sha256()
                 role, text, learned, formatted = read_turns(
@@ -122,7 +122,7 @@ def chat_digests(formatted: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> Da
                 count, loss_chars, chars = count + 1, loss_chars + len(learned), chars + len(formatted)
             if done:
                 yield record(done)
-        if chat is not None:
+        if chat is not no_chat:
             yield record([row()])
 
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(

@@ -35,6 +35,15 @@ def test_every_chat_is_read_back(spark):
         assert r.formatted_chars == sum(len(cf.escape(a)) + len(cf.escape(b)) + len("".join(cf.MARKERS)) for a, b in own)
 
 
+def test_a_chat_without_id_is_a_chat(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    unnamed = [(None, 0, "user", "a"), (None, 1, "assistant", "bc")]
+    for others in ([], [(c, 0, "user", "x") for c in range(20)]):
+        found = cf.chat_digests(cf.format_chats(spark.createDataFrame(unnamed + others, schema))).collect()
+        assert len(found) == 1 + len(others)
+        assert [(r.n_turns, r.loss_chars) for r in found if r.conv_id is None] == [(2, 2)]
+
+
 def test_escaped_text_holds_no_control_string():
     for _, _, _, text in made_up_turns():
         escaped = cf.escape(text or "")
