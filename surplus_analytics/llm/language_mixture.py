@@ -47,15 +47,17 @@ class LanguageModel:
 
 def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
                     training_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Count n-grams of up to about ``training_texts`` texts of every language in ``lang_col``.
+    """Count n-grams of up to about ``training_texts`` different texts of every language in ``lang_col``.
 
-    Rows with a null text or language are left out.
+    Copies of a text count once, so a common one does not outweigh the others. Rows with a null text
+    or language are left out.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
+    code = F.xxhash64("text")
     # There are as many counts as languages, so they can go through the driver.
-    sizes = known.groupBy("lang").count().collect()
+    sizes = known.select("lang", code.alias("code")).distinct().groupBy("lang").count().collect()
     shares = F.create_map(*[F.lit(x) for r in sizes for x in (r[0], (training_texts << 30) // r[1])] or [F.lit(""), F.lit(0)])
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")])
+    picked = known.where(F.pmod(code, F.lit(1 << 30)) < shares[F.col("lang")]).distinct()
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.full(1 << BUCKET_BITS, 0.5)

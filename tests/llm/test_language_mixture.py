@@ -51,3 +51,11 @@ def test_shares_fit_known_proportions():
     likelihoods[np.arange(1000), rng.choice(3, 1000, p=[0.7, 0.3, 0])] = 0
     shares = lm.language_shares(likelihoods, np.array([0, 1000]))[0]
     assert np.allclose(shares, [0.7, 0.3, 0], atol=0.05) and shares[2] == 0
+
+
+def test_copies_of_a_text_count_once(spark):
+    rows = [(f"text {n} {'ab' * n}", "xx") for n in range(20)] + [("other words", "yy")]
+    learn = lambda r: lm.learn_languages(spark.createDataFrame(r, "text string, lang string"))
+    once, often = learn(rows), learn(rows + rows[:1] * 500)
+    assert once.languages == often.languages == ["xx", "yy"]
+    assert (once.weights == often.weights).all()
