@@ -21,7 +21,7 @@ from ..operators.cleaning import clean_table, off_list_values, standardised
 from ..operators.loading import LOADED, checked_rows
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
-from ..sources.csv_io import load_typed_csv, read_raw_csv, write_clean_csv
+from ..sources.csv_io import load_typed_csv, profile_text_columns, read_csv_text, with_types, write_clean_csv
 from ..sources.snapshots import SnapshotStore
 from ..sources.tables import read_allowed_values, read_table
 
@@ -139,15 +139,23 @@ def exchange_clean_csv(spark: SparkSession, data_dir: str, run_dir: str | None =
     ).select("table_name", "rows_exported", "duplicates_removed", "rows_rejected", "rows_loaded", "filled_values")
 
 
-def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four raw CSV exports of ``folder`` (``<table>_data.csv``), types inferred, contacts
-    kept as text, column names lower-cased, ready for profiling and cleaning."""
-    from ..operators.cleaning import lowercase_columns
+def ingest_raw_csv(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Load users' raw CSV files into typed tables, and report each column's type and missing fields.
 
-    return {
-        t: lowercase_columns(read_raw_csv(spark, f"{folder.rstrip('/')}/{S.RAW_CSV_NAMES[t]}"))
-        for t in S.CORE_TABLES
-    }
+    ``folder`` holds one file, or folder of files, for each table (``<table>_data.csv``). Nobody
+    declares their types: each column gets the first that fits all its fields. The four tables are
+    published together, in ``run_dir`` if given.
+    """
+    stage = SnapshotStore(spark, run_dir or new_run_folder(spark, "ingested")).begin()
+    report = []
+    for table in S.CORE_TABLES:
+        raw = read_csv_text(spark, f"{folder.rstrip('/')}/{S.RAW_CSV_NAMES[table]}")
+        profiles = profile_text_columns(raw)
+        stage.write(table, with_types(raw, profiles))
+        report += [(table, n, p.name, p.data_type, p.filled, p.missing) for n, p in enumerate(profiles, 1)]
+    stage.commit()
+    return spark.createDataFrame(
+        report, "table_name string, position int, column_name string, data_type string, filled_values long, missing_values long")
 
 
 def standardise_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,20 @@
 Spark's CSV defaults differ from common CSV practice, so the options are set explicitly:
 quotes are escaped by doubling them, fields keep their spaces, empty quoted text stays empty
 text, and zone-less timestamps keep their microseconds. Quoted newlines need ``multiLine``,
-which also stops Spark from splitting one file between tasks; callers with newline-free files
-can turn it off to read large files in parallel.
+which also stops Spark from splitting one file between tasks. That suits the exports written
+here, which are many files; raw files, which may be large, are split by ``csv_records``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
+from .csv_records import csv_records
 
 # A quoted empty field ("") is read as this marker and then turned into empty text, so that
 # it stays apart from an unquoted empty field, which is null.
@@ -42,42 +45,71 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-# Text a data frame reader takes for missing, besides an empty field.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
+# Fields that count as missing, besides an empty one.
+MISSING_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# What every filled field of a column must look like for each type, in the order they are tried.
+INFERRED_TYPES = {
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "boolean": r"^(?i:true|false)$",
+}
+
 
+@dataclass(frozen=True)
+class ColumnProfile:
+    """A column of a raw file: its inferred type, and how many of its fields are filled and missing."""
 
-def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    infer: bool = True,
-    text_columns: tuple[str, ...] = ("contact",),
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read a raw CSV with a header; missing-value tokens become null.
+    name: str
+    data_type: str
+    filled: int
+    missing: int
 
-    With ``infer`` each column becomes BIGINT when every non-null value is an integer, else
-    stays text. The decision is one aggregate of ``try_cast`` failures over the whole file.
-    Columns named in ``text_columns`` (any letter case) always stay text, so phone numbers
-    keep their '+' and leading zeros.
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of a CSV file or folder with headers, all as text; missing ones are null.
+
+    Columns are named by the header, in lower case. Large files are read by many tasks.
     """
-    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
-    raw = raw.select(
-        *[F.when(~F.col(c).isin(EMPTY_MARKER, *MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns]
-    )
-    if not infer:
-        return raw
-    keep = {c.lower() for c in text_columns}
-    candidates = [c for c in raw.columns if c.lower() not in keep]
-    if not candidates:
-        return raw
-    failures = raw.agg(
-        *[
-            F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull()).alias(c)
-            for c in candidates
-        ]
-    ).first()
-    numeric = {c for c in candidates if failures[c] == 0}
-    return raw.select(*[F.col(c).cast("bigint").alias(c) if c in numeric else F.col(c) for c in raw.columns])
+    names = spark.read.options(**{**READ_OPTIONS, "multiLine": "false"}).csv(path).columns
+    schema = ", ".join(f"c{n} string" for n in range(len(names)))
+    options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "multiLine")}
+    fields = csv_records(spark, path).select(F.from_csv("text", schema, options).alias("f"))
+    field = lambda n: F.col("f")[f"c{n}"]
+    return fields.select(*[
+        F.when(~field(n).isin("", EMPTY_MARKER, *MISSING_TOKENS), field(n)).alias(name.lower()) for n, name in enumerate(names)])
+
+
+def profile_text_columns(raw: DataFrame, text_columns: tuple[str, ...] = ("contact",)) -> list[ColumnProfile]:
+    """The first type that fits all filled fields of each column, decided in one aggregation.
+
+    Columns named in ``text_columns`` stay text, so phone numbers keep their '+' and leading zeros,
+    as do columns without any filled field. Whole numbers beyond 64 bits make a column double.
+    """
+    fits = {kind: lambda c, p=pattern: F.col(c).rlike(p) for kind, pattern in INFERRED_TYPES.items()}
+    fits["bigint"] = lambda c: F.col(c).rlike(INFERRED_TYPES["bigint"]) & F.col(c).try_cast("bigint").isNotNull()
+    counts = raw.agg(F.count("*"), *[
+        x for c in raw.columns for x in (F.count(c), *[F.count_if(fit(c)) for fit in fits.values()])]).first()
+    found = []
+    for n, name in enumerate(raw.columns):
+        filled, *fitting = counts[1 + n * (1 + len(fits)) : 1 + (n + 1) * (1 + len(fits))]
+        kinds = [kind for kind, count in zip(fits, fitting) if filled and count == filled and name not in text_columns]
+        found.append(ColumnProfile(name, kinds[0] if kinds else "string", filled, counts[0] - filled))
+    return found
+
+
+def with_types(raw: DataFrame, profiles: list[ColumnProfile]) -> DataFrame:
+    """The text columns cast to their inferred types."""
+    return raw.select(*[F.col(p.name).cast(p.data_type).alias(p.name) for p in profiles])
+
+
+def read_raw_csv(spark: SparkSession, path: str, text_columns: tuple[str, ...] = ("contact",)) -> DataFrame:
+    """Read a raw CSV with a header into typed columns, named in lower case; missing fields are null."""
+    raw = read_csv_text(spark, path)
+    return with_types(raw, profile_text_columns(raw, text_columns))
 
 
 def load_typed_csv(spark: SparkSession, table: str, path: str, multi_line: bool = True) -> DataFrame:

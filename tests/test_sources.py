@@ -1,3 +1,5 @@
+import csv
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -6,7 +8,15 @@ from edge_fixture import edge_tables
 from surplus_analytics import schema as S
 from surplus_analytics.operators.cleaning import clean_table
 from surplus_analytics.sources.catalog import ensure_database, seed_if_empty
-from surplus_analytics.sources.csv_io import load_typed_csv, read_raw_csv, write_clean_csv
+from surplus_analytics.sources.csv_io import (
+    EMPTY_MARKER,
+    MISSING_TOKENS,
+    READ_OPTIONS,
+    load_typed_csv,
+    read_csv_text,
+    read_raw_csv,
+    write_clean_csv,
+)
 from surplus_analytics.sources.snapshots import SnapshotStore
 
 
@@ -35,17 +45,44 @@ def test_csv_keeps_quotes_spaces_and_empty_text(spark):
     assert sorted_rows(back) == sorted_rows(df)
 
 
-def test_raw_csv_inference_keeps_contacts_text(spark):
+def test_raw_csv_types_fit_every_field(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
-    # A made-up raw export: capitalised headers, an NA token and phone numbers as text.
-    with open(f"{folder}/providers_data.csv", "w") as fh:
-        fh.write("Provider_ID,Name,Contact,Score\n1,A,0012025550101,7\n2,NA,+12025550102,\n3,C,5550103,9\n")
-    df = read_raw_csv(spark, f"{folder}/providers_data.csv")
-    types = dict(df.dtypes)
-    assert types == {"Provider_ID": "bigint", "Name": "string", "Contact": "string", "Score": "bigint"}
-    rows = sorted_rows(df)
-    assert rows[0] == (1, "A", "0012025550101", 7)
-    assert rows[1] == (2, None, "+12025550102", None)
+    # A made-up raw export: capitalised headers, missing values in several spellings, phone numbers.
+    with open(f"{folder}/x.csv", "w") as fh:
+        fh.write("Id,Name,Contact,Half,Open,Mixed,Big,Empty,Day\r\n"
+                 '1,A,0012025550101,0.5,true,1,99999999999999999999,,2024-01-02\r\n'
+                 '-2,NA,12025550102,-1e3,FALSE,x,1,n/a,""\r\n\r\n'
+                 '+3,"C, ""D""\r\nE ",nan,7,None,true,#N/A,"",2024-01-03')
+    df = read_raw_csv(spark, f"{folder}/x.csv")
+    assert dict(df.dtypes) == {"id": "bigint", "name": "string", "contact": "string", "half": "double", "open": "boolean",
+                               "mixed": "string", "big": "double", "empty": "string", "day": "string"}
+    assert {r[0]: tuple(r)[1:] for r in df.collect()} == {
+        1: ("A", "0012025550101", 0.5, True, "1", 1e20, None, "2024-01-02"),
+        -2: (None, "12025550102", -1000.0, False, "x", 1.0, None, None),
+        3: ('C, "D"\r\nE ', None, 7.0, None, "true", None, None, "2024-01-03")}
+
+
+def test_a_large_csv_is_read_by_many_tasks(spark):
+    rng = random.Random(4)
+    folder = tempfile.mkdtemp(prefix="large-")
+    # Made-up fields; some records are longer than a split, and some lines look like the end of one.
+    piece = lambda: rng.choice(["a", '"', ",", "\n", '\n"', "\n1,2\n", " é ", "x" * 40])
+    rows = [(str(n), "".join(piece() for _ in range(rng.choice([0, 1, 5, 9, 9, 300 if n % 50 == 0 else 3]))), "z") for n in range(2000)]
+    for name in ("one", "two"):
+        with open(f"{folder}/{name}.csv", "w", newline="") as fh:
+            writer = csv.writer(fh, lineterminator="\n")
+            writer.writerows([("k", "text", "z"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = spark.read.text(folder, lineSep="\n")
+        assert lines.rdd.getNumPartitions() > 20
+        found = read_csv_text(spark, folder)
+        whole = spark.read.options(**READ_OPTIONS).csv(folder)
+        assert sorted_rows(found.fillna("")) == sorted_rows(whole.replace(EMPTY_MARKER, "").fillna(""))
+        assert found.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_seed_loads_each_table_once(spark):
@@ -120,19 +157,24 @@ def test_clean_csv_exchange_keeps_every_value(spark, odd_dir):
     assert sorted_rows(report.select(columns)) == sorted_rows(load_typed_tables(spark, odd_dir).select(columns))
 
 
-def test_raw_exports_profile_like_the_tables(spark, small_dir):
-    from surplus_analytics.operators import profiling as P
-    from surplus_analytics.plans.loading import read_raw_exports
+def test_ingest_reports_types_and_missing_fields(spark, small_dir):
+    from surplus_analytics.plans.loading import ingest_raw_csv
     from surplus_analytics.sources.tables import read_tables
 
-    folder = tempfile.mkdtemp(prefix="raw-exports-")
-    t = read_tables(spark, small_dir)
+    folder, run_dir = tempfile.mkdtemp(prefix="raw-exports-"), tempfile.mkdtemp(prefix="ingested-")
+    t = dict(read_tables(spark, small_dir).items())
     for name, df in t.items():
         # Raw exports carry capitalised headers; reading lower-cases them.
         write_clean_csv(df.toDF(*[c.capitalize() for c in df.columns]), f"{folder}/{S.RAW_CSV_NAMES[name]}")
-    raw = read_raw_exports(spark, folder)
-    assert {n: df.columns for n, df in raw.items()} == {n: df.columns for n, df in t.items()}
-    got = {r.table_name: r.row_count for r in P.table_shapes(raw).collect()}
-    assert got == {r.table_name: r.row_count for r in P.table_shapes(dict(t.items())).collect()}
-    assert dict(raw["claims"].dtypes)["claim_id"] == "bigint"
-    assert dict(raw["providers"].dtypes)["contact"] == "string"
+    report = {(r.table_name, r.position): r for r in ingest_raw_csv(spark, folder, run_dir).collect()}
+    missing = ["", *MISSING_TOKENS]
+    for name, df in t.items():
+        stored = SnapshotStore(spark, run_dir).read(name)
+        expected = df.select(*[
+            F.when(~F.col(c).cast("string").isin(missing), F.col(c)).alias(c) for c in df.columns])
+        assert stored.dtypes == expected.dtypes
+        assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+        filled = expected.agg(*[F.count(c) for c in df.columns]).first()
+        for n, (c, kind) in enumerate(df.dtypes):
+            r = report[name, n + 1]
+            assert (r.column_name, r.data_type, r.filled_values, r.missing_values) == (c, kind, filled[n], df.count() - filled[n])
