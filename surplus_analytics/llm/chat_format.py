@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokenizer import DEFAULT_FILE, byte_level_encoding
+from .tokenizer import DEFAULT_FILE, byte_level_encoding, encode
 
 MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
 CONTROLS = (*MARKERS, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
@@ -46,8 +46,8 @@ def format_chats(turns: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer_file)
-        turn_id, text_id, end_id = range(encoding.n_vocab, encoding.n_vocab + 3)
+        first_id = byte_level_encoding(tokenizer_file).n_vocab
+        turn_id, text_id, end_id = range(first_id, first_id + 3)
         chat, place = object(), 0
         for batch in batches:
             if not len(batch):
@@ -58,9 +58,9 @@ def format_chats(turns: DataFrame, tokenizer_file: str = DEFAULT_FILE) -> DataFr
                 place = place + 1 if conv == chat else 0
                 chat = conv
                 places.append(place)
-                stream += [turn_id, *encoding.encode_ordinary(escape(role or "")), text_id]
+                stream += [turn_id, *encode(escape(role or ""), tokenizer_file).tolist(), text_id]
                 begin = len(stream)
-                stream += [*encoding.encode_ordinary(escape(text or "")), end_id]
+                stream += [*encode(escape(text or ""), tokenizer_file).tolist(), end_id]
                 bounds.append(len(stream))
                 if role == LEARNED_ROLE:
                     learned.append((begin, len(stream) - 1))

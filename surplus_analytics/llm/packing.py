@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .storage import corpus_table, stored
-from .tokenizer import DEFAULT_FILE, byte_level_encoding
+from .tokenizer import DEFAULT_FILE, encode
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -35,11 +35,10 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer_file)
         for batch in batches:
             rows, cuts, ids = [], [], []
             for n, text in enumerate(batch.column(1)):
-                tokens = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                tokens = np.append(encode(text.as_py() or "", tokenizer_file, added_tokens=True), end_id).astype("<u4")
                 first = (len(tokens) - 1) % capacity + 1
                 starts = [0, *range(first, len(tokens), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(tokens)])):

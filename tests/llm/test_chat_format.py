@@ -15,7 +15,8 @@ def made_up_turns():
     rng.shuffle(turns)
     long = [(100, t, "assistant", "la " * 2000) for t in range(300)]
     return turns + long + [(200, None, None, None), (200, 1, "assistant", None), (201, 0, "</s>", ""), (202, 5, "user", "x"),
-                           (202, 5, "user", "x"), (202, 5, "assistant", "b")]
+                           (202, 5, "user", "x"), (202, 5, "assistant", "b"),
+                           (203, 0, "assistant", "far" + " " * 1_200_000 + "</s>")]
 
 
 def test_every_chat_is_read_back(spark):

@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 from surplus_analytics.llm import packing
-from surplus_analytics.llm.tokenizer import byte_level_encoding
+from surplus_analytics.llm.tokenizer import encode
 from tokenizers import Tokenizer
 
 
@@ -14,7 +14,8 @@ def made_up_rows():
     rng = random.Random(3)
     text = lambda n: " ".join(rng.choice(["the", "Stück", "année 12", "...\n\n", "<|endoftext|>", "zq" * 4, "日本"]) for _ in range(n))
     rows = [(k, text(rng.choice([1, 5, 30, 90, 700, 3000]))) for k in range(150)]
-    return rows + [(900, None), (901, ""), (902, "same"), (902, "same"), (None, "same"), (903, " " * 5000), (904, "x" * 30000)]
+    return rows + [(900, None), (901, ""), (902, "same"), (902, "same"), (None, "same"), (903, " " * 5000), (904, "x" * 30000),
+                   (905, "far" + "\n" * 1_200_000 + "apart")]
 
 
 def library_ids(texts):
@@ -25,9 +26,11 @@ def library_ids(texts):
 def test_ids_equal_the_tokenizer_library():
     texts = [text or "" for _, text in made_up_rows()]
     texts += ["<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext|", "x<|endoftext|>y"]
+    texts += [f"{a}{sign * 1_500_000}{b}" for sign, a, b in ((" ", "", "x"), ("\t", "a", ""), ("\n", "a <|endoftext|>", " b"))]
     for text, ids in zip(texts, library_ids(texts)):
-        assert byte_level_encoding().encode(text, allowed_special="all") == ids
-    assert byte_level_encoding().encode("<|endoftext|>", allowed_special="all") == [50256]
+        assert encode(text, added_tokens=True).tolist() == ids
+    assert encode("<|endoftext|>", added_tokens=True).tolist() == [50256]
+    assert len(encode("<|endoftext|>")) > 1 and len(encode("<|endoftext|>" + " " * 100_000)) > 100_001
 
 
 def test_sequences_hold_every_document(spark, monkeypatch):
