@@ -18,6 +18,8 @@ from .storage import corpus_table
 # least one seed of these masks whole.
 MASKS = ("110101", "1010011")
 SHORTEST = min(map(len, MASKS))
+# Items shorter than a mask have masks of their own: one half each if a word may differ, else all words.
+SHORT_MASKS = {1: ("1",), 2: ("11",), 3: ("111",), 4: ("1111",), 5: ("11000", "00111"), 6: ("111000", "000111")}
 # Aligned words that are compared around a seed, and the share that has to be equal.
 OVERLAP_WORDS = 20
 MIN_EQUAL = 0.8
@@ -25,17 +27,25 @@ MIN_EQUAL = 0.8
 BLOCK_SEEDS = 200_000
 
 
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese signs.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+WORD = rf"[\p{{L}}\p{{N}}&&[{UNSPACED}]]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+
+
 def word_codes(text: Column) -> Column:
-    """Hashes of the words of a text: runs of letters and digits, without regard to case."""
-    return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
+    """Hashes of the words of a text: runs of letters and digits, without regard to case.
+
+    In scripts without spaces, each letter counts as a word.
+    """
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda w: F.xxhash64(w))
 
 
-def _seeds(codes: Column, at: Column) -> Column:
-    """The seeds of all masks that fit between word ``at`` and the end."""
+def _seeds(codes: Column, at: Column, masks: tuple[str, ...]) -> Column:
+    """The seeds of all ``masks`` that fit between word ``at`` and the end."""
     found = []
-    for n, mask in enumerate(MASKS):
+    for mask in masks:
         words = [F.get(codes, at + k) for k, flag in enumerate(mask) if flag == "1"]
-        found.append(F.when(at + len(mask) <= F.size(codes), F.xxhash64(F.lit(n), *words)))
+        found.append(F.when(at + len(mask) <= F.size(codes), F.xxhash64(F.lit(mask), *words)))
     return F.array(*found)
 
 
@@ -48,8 +58,11 @@ def benchmark_seeds(benchmark: DataFrame, item_col: str = "item_id", text_col: s
     at = items.select("item", "codes", F.posexplode("codes").alias("at", "code"))
     size = F.least(F.size("codes"), F.lit(OVERLAP_WORDS))
     first = F.greatest(F.lit(0), F.least(F.col("at") + (SHORTEST - OVERLAP_WORDS) // 2, F.size("codes") - size))
+    seeds = _seeds(F.col("codes"), F.col("at"), MASKS)
+    for length, masks in SHORT_MASKS.items():
+        seeds = F.when(F.size("codes") == length, _seeds(F.col("codes"), F.col("at"), masks)).otherwise(seeds)
     return at.select(
-        F.explode(_seeds(F.col("codes"), F.col("at"))).alias("seed"), "item",
+        F.explode(seeds).alias("seed"), "item",
         (F.col("at") - first).alias("lead"), F.slice("codes", first + 1, size).alias("overlap"),
     ).where("seed is not null").distinct()
 
@@ -60,15 +73,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     An item counts as repeated if at least MIN_EQUAL of OVERLAP_WORDS aligned words are equal, or
     of all its words if it has fewer. first_word is where the closest overlap begins in the text,
-    counted in words from 0. Null and empty texts repeat nothing, and neither do items of under
-    six words. Rows that share an id, null included, count as one text.
+    counted in words from 0. Null and empty texts repeat nothing, and nothing repeats an item without
+    words. Rows that share an id, null included, count as one text.
     """
     seeds = benchmark_seeds(benchmark, item_col, item_text_col)
     blocks = 1 + seeds.count() // BLOCK_SEEDS
+    # Texts only need the masks for short items if there are such items.
+    short = benchmark.select(F.size(word_codes(F.col(item_text_col))).alias("n")).where(F.col("n").between(1, max(SHORT_MASKS)))
+    lengths = sorted(r.n for r in short.distinct().collect())
+    masks = (*MASKS, *[mask for n in lengths for mask in SHORT_MASKS[n]])
     codes = docs.select(F.col(id_col).alias("doc"), word_codes(F.col(text_col)).alias("codes"))
-    last = F.greatest(F.lit(0), F.size("codes") - SHORTEST)
+    last = F.greatest(F.lit(0), F.size("codes") - min(map(len, masks)))
     at = codes.select("doc", "codes", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    at = at.select("doc", "codes", "at", F.explode(_seeds(F.col("codes"), F.col("at"))).alias("seed"))
+    at = at.select("doc", "codes", "at", F.explode(_seeds(F.col("codes"), F.col("at"), masks)).alias("seed"))
 
     def hits(block: int) -> DataFrame:
         own = seeds.where(F.pmod("seed", F.lit(blocks)) == block)
@@ -95,9 +112,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text repeats no benchmark item."""
-    key = F.xxhash64(id_col, text_col)
-    found = benchmark_overlaps(docs.select(key.alias("key"), F.col(text_col).alias("text")), benchmark, "key")
-    return docs.join(found.select(F.col("key").alias("found")).distinct(), key == F.col("found"), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
+    found = benchmark_overlaps(rows.select("key", "text"), benchmark, "key").select("key").distinct()
+    return rows.drop("text").join(found, "key", "left_anti").select([F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

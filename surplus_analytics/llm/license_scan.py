@@ -23,6 +23,8 @@ from .words import ALNUM_BYTES, sequence_hashes, sequence_sums, text_chunks, wor
 MIN_COVERAGE = 0.8
 # Share of a template's word pairs that a place has to hold to be aligned.
 MIN_PAIRS = 0.3
+# Words that may be inserted in the middle of a notice of at least so many words.
+INSERTED_WORDS, LONG_TEMPLATE = 64, 25
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -110,8 +112,12 @@ class LicenseFinder:
         place = {b: a for a, b in aligned}
         return all(c in place and all(place.get(n) == place[c] + n - c for n in range(c, d)) for c, d in self.phrases[owner])
 
-    def _places(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(template, first word, last word) of runs of pairs that come in the template's order."""
+    def _places(self, words: np.ndarray, first: np.ndarray, in_order: bool) -> Iterator[tuple[int, int, int]]:
+        """(template, first word, last word) of runs of pairs that lie close together.
+
+        With ``in_order`` a run ends where the template's order does, which keeps quotes apart that
+        follow each other. Without, it is one stretch also where a quote was edited.
+        """
         pairs = self._pairs(words)
         at = np.flatnonzero(self.known[pairs & np.uint64(0xFFFF)])
         low, high = (np.searchsorted(self.pairs, pairs[at], side) for side in ("left", "right"))
@@ -126,8 +132,11 @@ class LicenseFinder:
         sizes = np.array([len(w) for w in self.words])
         text = np.searchsorted(first, at, "right")
         fresh = np.ones(len(at), bool)
-        fresh[1:] = ((np.diff(owner) != 0) | (np.diff(text) != 0) | (np.diff(place) <= 0)
-                     | (np.diff(at) > sizes[owner[1:]] // 2 + 3))
+        size = sizes[owner[1:]]
+        gap = size // 2 + 3
+        if not in_order:
+            gap += np.where(size < LONG_TEMPLATE, 0, INSERTED_WORDS)
+        fresh[1:] = (np.diff(owner) != 0) | (np.diff(text) != 0) | (np.diff(at) > gap) | (in_order & (np.diff(place) <= 0))
         start = np.flatnonzero(fresh)
         count = np.diff(np.append(start, len(at)))
         for n in np.flatnonzero(count >= np.maximum(1, MIN_PAIRS * (sizes[owner[start]] - 1))):
@@ -140,20 +149,22 @@ class LicenseFinder:
         """
         for row, words, first in _hashed_words(texts):
             found: dict[int, list] = {}
-            places = [(-1, 0, 0), *self._places(words, first), (-1, 0, 0)]
-            for before, (owner, begin, end), after in zip(places, places[1:-1], places[2:]):
-                template = self.words[owner]
-                text = int(np.searchsorted(first, begin, "right")) - 1
-                slack = len(template) // 4 + 1
-                # Some words more on both sides, but none of the next quote of the same template.
-                begin = max(first[text], begin - slack, before[2] + 1 if before[0] == owner else 0)
-                end = min(first[text + 1], end + slack + 1, after[1] if after[0] == owner else len(words))
-                aligned = patience_alignment(words[begin:end].tolist(), template)
-                coverage = len(aligned) / len(template)
-                if coverage >= self.min_coverage and self._told_apart(owner, aligned):
-                    start = int(begin - first[text])
-                    found.setdefault(text, []).append(
-                        (-len(aligned), -coverage, start + aligned[0][0], start + aligned[-1][0] + 1, self.names[owner]))
+            runs, stretches = (list(self._places(words, first, in_order)) for in_order in (True, False))
+            for places in (runs, sorted(set(stretches) - set(runs))):
+                places = [(-1, 0, 0), *places, (-1, 0, 0)]
+                for before, (owner, begin, end), after in zip(places, places[1:-1], places[2:]):
+                    template = self.words[owner]
+                    text = int(np.searchsorted(first, begin, "right")) - 1
+                    slack = len(template) // 4 + 1
+                    # Some words more on both sides, but none of the next quote of the same template.
+                    begin = max(first[text], begin - slack, before[2] + 1 if before[0] == owner else 0)
+                    end = min(first[text + 1], end + slack + 1, after[1] if after[0] == owner else len(words))
+                    aligned = patience_alignment(words[begin:end].tolist(), template)
+                    coverage = len(aligned) / len(template)
+                    if coverage >= self.min_coverage and self._told_apart(owner, aligned):
+                        start = int(begin - first[text])
+                        found.setdefault(text, []).append(
+                            (-len(aligned), -coverage, start + aligned[0][0], start + aligned[-1][0] + 1, self.names[owner]))
             for text, quotes in found.items():
                 taken: list[tuple[int, int]] = []
                 for aligned, coverage, begin, end, name in sorted(quotes):

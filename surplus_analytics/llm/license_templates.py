@@ -16,6 +16,7 @@ the Software."""),
     ("Apache", "Released under the {Apache License}."),
     ("Apache", "Licensed under the {Apache License}."),
     ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}."),
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
     ("Apache-2.0", """Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use this file
 except in compliance with the License. Unless required by applicable law or agreed to in writing, software
 distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
@@ -23,11 +24,17 @@ either express or implied. See the License for the specific language governing p
 the License."""),
     ("GPL-3.0", "This work is licensed under the {GNU General Public License}, version {3}."),
     ("GPL-3.0", "Licensed under the {GNU General Public License} {v3}."),
+    ("GPL-3.0", "Licensed under the {GPL v3}."),
+    ("GPL-3.0", "Licensed under the {GPLv3}."),
+    ("GPL-3.0", "{GNU General Public License Version 3}, 29 June 2007"),
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the
 {GNU General Public License} as published by the Free Software Foundation, either version {3} of the License, or
 (at your option) any later version."""),
     ("GPL-2.0", "This work is licensed under the {GNU General Public License}, version {2}."),
     ("GPL-2.0", "Licensed under the {GNU General Public License} {v2}."),
+    ("GPL-2.0", "Licensed under the {GPL v2}."),
+    ("GPL-2.0", "Licensed under the {GPLv2}."),
+    ("GPL-2.0", "{GNU General Public License Version 2}, June 1991"),
     ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the
 {GNU General Public License} as published by the Free Software Foundation; either version {2} of the License, or
 (at your option) any later version."""),
@@ -86,3 +93,6 @@ International License."""),
     ("CC-BY-NC-ND-4.0", """This work is licensed under a {Creative Commons Attribution-NonCommercial-NoDerivatives
 4.0} International License."""),
 ]
+
+# A line such as "SPDX-License-Identifier: MIT" names each of these licences.
+LICENSE_TEMPLATES += [(name, f"{{SPDX-License-Identifier: {name}}}") for name in dict(LICENSE_TEMPLATES)]

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .labelled import labelled_texts
 from .storage import corpus_table, fold
 from .words import ALNUM_BYTES, mixed, text_chunks, word_hashes, word_spans
 
@@ -64,23 +65,14 @@ class ToxicityModel:
 def fit(batches: Iterable[tuple[pa.Array, np.ndarray]]) -> ToxicityModel:
     """Fit the model to texts and their 0/1 labels, in the order given.
 
-    An n-gram whose gradients sum to L1 or less has weight zero, and each text adds less than one.
-    So n-grams in no more than L1 texts are left out from the start, with the same result for a
-    single round.
+    All n-grams take part; the penalty L1 leaves those without a weight that tell little.
     """
     batches = list(batches)
-    buckets = np.uint64((1 << 22) - 1)
-    seen = np.zeros(1 << 22, np.int64)
-    for column, _ in batches:
-        for _, _, data, bounds in text_chunks(column):
-            seen += np.bincount((ngrams(data, bounds)[1] & buckets).view(np.int64), minlength=len(seen))
     texts: list[np.ndarray] = []
     for column, _ in batches:
         for _, _, data, bounds in text_chunks(column):
             text, grams = ngrams(data, bounds)
-            often = seen[(grams & buckets).view(np.int64)] > L1
-            parts = np.split(grams[often][np.argsort(text[often], kind="stable")],
-                             np.cumsum(np.bincount(text[often], minlength=len(bounds) - 1))[:-1])
+            parts = np.split(grams[np.argsort(text, kind="stable")], np.cumsum(np.bincount(text, minlength=len(bounds) - 1))[:-1])
             texts += map(np.unique, parts)
     labels = np.concatenate([y for _, y in batches]) if batches else np.empty(0)
     if not len(labels):
@@ -113,11 +105,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The fit runs in one task, which this bound keeps small. Rows with a null id, text or label
     are left out.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    below = F.lit((training_texts << 30) // max(1, known.count(), training_texts))
-    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).where(place < below).dropna()
-    picked = texts.join(known.where(place < below), "id").select(place.alias("place"), "text", "label")
+    picked = labelled_texts(docs, labels, label_col, training_texts, id_col, text_col).withColumn("text", F.lower("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = fit((b.column(1), b.column(2).to_numpy()) for b in batches)

@@ -33,10 +33,10 @@ def made_up_rows():
 def test_altered_and_partial_copies_are_found(spark, monkeypatch):
     items, rows, expected = made_up_rows()
     benchmark = spark.createDataFrame(
-        [*((n, " ".join(w)) for n, w in items), (90, None), (91, ""), (92, "one two")], "item_id long, text string")
+        [*((n, " ".join(w)) for n, w in items), (90, None), (91, ""), (92, "...")], "item_id long, text string")
     docs = spark.createDataFrame(
         [(*r, 1) for r in rows] + [(900, None, 1), (901, "", 1), (902, "...", 1), (903, "one two", 1), (904, "a b c d", 1)],
-        "doc_id long, text string, item long")
+        "doc_id long, text string, found long")
     found = decontamination.benchmark_overlaps(docs, benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     assert found.count() == len(expected)
@@ -50,6 +50,37 @@ def test_altered_and_partial_copies_are_found(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_items_of_every_length(spark):
+    """Items of 1 to 30 made-up words with one word replaced, against a comparison at every place."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("klmnopqrst", k=6))
+    items = {n: [word() for _ in range(n)] for n in range(1, 31)}
+    rows = []
+    for own in items.values():
+        for k in [None, *rng.sample(range(len(own)), min(6, len(own)))]:
+            changed = [word() if n == k else w for n, w in enumerate(own)]
+            rows.append((len(rows), [*(word() for _ in range(rng.randrange(5))), *changed, word()]))
+    expected = set()
+    for doc, text in rows:
+        for item, own in items.items():
+            size = min(len(own), 20)
+            if any(sum(a == b for a, b in zip(text[at:], own[first : first + size])) >= 0.8 * size
+                   for first in range(len(own) - size + 1) for at in range(len(text))):
+                expected.add((doc, item))
+    assert len(expected) > 150
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
+
+
+def test_scripts_without_spaces(spark):
+    item = "今天天气很好我们一起去公园散步吧"
+    docs = spark.createDataFrame([(1, f"他说:{item},然后走了"), (2, "今天我们走了"), (3, item[:5] + "不" + item[6:])], "doc_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.equal_words) for r in found) == [(1, 2, 16), (3, 0, 15)]
+
+
 def test_plan_stays_native(spark):
     docs = spark.createDataFrame([(1, "a b c d e")], "doc_id long, text string")
     plan = decontamination.benchmark_overlaps(docs, docs.withColumnRenamed("doc_id", "item_id"))

@@ -1,6 +1,7 @@
 """Licence notices planted in made-up texts, whole and altered."""
 
 import random
+import re
 from itertools import combinations
 
 from surplus_analytics.llm import license_scan
@@ -45,12 +46,40 @@ def test_like_wording_is_told_apart(spark):
         (gnu.format("Lesser General Public License", 3), ["LGPL-3.0"]),
         (gnu.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]), (gnu.format("Other General Public License", 3), []),
         ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]), ("Licensed under CC BY 3.0", []),
-        ("Licensed under the Mozilla Public License, version 2.0", ["MPL-2.0"]), ("Released under the Unlicense", ["Unlicense"])]
+        ("Licensed under the Mozilla Public License, version 2.0", ["MPL-2.0"]), ("Released under the Unlicense", ["Unlicense"]),
+        ("SPDX-License-Identifier: MIT", ["MIT"]), ("SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]), ("SPDX-License-Identifier: Foo", []),
+        ("Licensed under the GPL v3", ["GPL-3.0"]), ("Licensed under the GPLv2", ["GPL-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["GPL-3.0"]),
+        ("Apache License\n Version 2.0, January 2004", ["Apache-2.0"])]
     docs = spark.createDataFrame([(n, f"x {text}. y") for n, (text, _) in enumerate(notices)], "doc_id long, text string")
     found = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
     assert found == [(n, name) for n, (_, names) in enumerate(notices) for name in names]
 
 
+def test_edited_notices_are_found(spark):
+    # Made-up edits in the middle of every notice of 30 words or more.
+    rows, expected = [], []
+    for name, template in LICENSE_TEMPLATES:
+        words = re.sub("[{}]", "", template).split()
+        if len(words) < 30:
+            continue
+        half = len(words) // 2
+        while "{" in template and any(half - 4 < len(template[: m.start()].split()) < half + 5 for m in re.finditer("[{}]", template)):
+            half += 1  # not within the phrase that names the licence
+        edits = [
+            words[:half] + words[half - 4 : half] + words[half:],
+            words[:half] + [f"new{k}" for k in range(60)] + words[half:],
+            words[: half - 3] + words[half:] + words[half - 3 : half],
+        ]
+        for edited in edits:
+            expected.append((len(rows), name))
+            rows.append((len(rows), " ".join(["x"] * 50 + edited + ["y"] * 50)))
+    assert len(rows) > 20
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted({(r.doc_id, r.license) for r in found}) == expected
+
+
 def test_alignment_is_in_order_and_finds_all_of_an_edited_text():
     rng = random.Random(2)
     for _ in range(200):

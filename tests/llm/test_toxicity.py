@@ -34,6 +34,29 @@ def test_held_out_accuracy(spark):
     assert np.mean(right) > 0.97
 
 
+def test_weights_equal_a_plain_fit():
+    rows = made_up_rows(5, 300)
+    z, n = {}, {}
+    texts = []
+    for _, text, label in rows:
+        data = np.frombuffer(text.encode(), np.uint8)
+        texts.append((sorted(set(toxicity.ngrams(data, np.array([0, len(data)]))[1].tolist())), label))
+    damped = lambda k, l1: 0.0 if abs(z.get(k, 0)) <= l1 else -np.sign(z[k]) * (abs(z[k]) - l1) / (
+        (toxicity.BETA + np.sqrt(n[k])) / toxicity.ALPHA + toxicity.L2)
+    for _ in range(toxicity.ROUNDS):
+        for own, label in texts:
+            weights = {k: damped(k, toxicity.L1 if k != "bias" else 0) for k in [*own, "bias"]}
+            g = 1 / (1 + np.exp(-sum(weights.values()))) - label
+            for k, w in weights.items():
+                before = n.get(k, 0.0)
+                z[k] = z.get(k, 0.0) + g - (np.sqrt(before + g * g) - np.sqrt(before)) / toxicity.ALPHA * w
+                n[k] = before + g * g
+    expected = {k: w for k in z if k != "bias" and (w := damped(k, toxicity.L1))}
+    model = toxicity.fit([(pa.array([t for _, t, _ in rows]), np.array([y for _, _, y in rows]))])
+    assert model.hashes.tolist() == sorted(expected)
+    assert np.allclose(model.weights, [expected[k] for k in sorted(expected)]) and abs(model.bias - damped("bias", 0)) < 1e-9
+
+
 def test_odd_texts_get_the_base_score(spark):
     model = toxicity.ToxicityModel(np.array([5], np.uint64), np.array([3.0]), -2.0)
     docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (3, "?! ")], "doc_id long, text string")
