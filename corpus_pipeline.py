@@ -14,12 +14,21 @@ from surplus_analytics.llm import decontamination, language_mixture, packing, si
 from surplus_analytics.llm.storage import corpus_table, stored
 
 
+# A document stays if one language has at least this share of it.
+MIN_LANGUAGE_SHARE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language can't be told: those without text or without a letter."""
+    """Keep the documents that are mostly in one language.
+
+    Those go that mix several without a main one, and those without a letter. A null lang is filled
+    in with the language found.
+    """
     model = language_mixture.learn_languages(docs)
     texts = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = language_mixture.predict_languages(texts, model, keep=["doc"])
-    return found.where(F.col("lang_pred") != language_mixture.UNDETERMINED).select("doc.*")
+    found = language_mixture.predict_languages(texts, model, keep=["doc"]).where(F.col("score") >= MIN_LANGUAGE_SHARE)
+    return found.select([
+        F.coalesce("doc.lang", "lang_pred").alias("lang") if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
