@@ -1,10 +1,9 @@
-"""Exact quantiles of numeric columns without holding their values in one place.
+"""Exact quantiles of numeric columns in two scans, without holding their values in one place.
 
-The value at a rank is searched for between two values of the column. Each round cuts these
-brackets at a few pivots and takes the count, smallest and largest value of every interval, in one
-aggregation that reads this column alone. The interval that holds the rank is the next bracket. It
-reaches no further than the values actually there, so it closes on the answer however often values
-repeat. Only these few numbers reach the driver.
+The first scan sketches all columns together. The sketch gives two values close around each wanted
+rank. The second scan counts every value between such a pair by itself, and all others only by the
+gap they fall into. The running total of these counts tells which value has the rank. Should the
+sketch have missed a rank, the gap that holds it is counted out in one more scan.
 
 Quartiles interpolate linearly between the order statistics around ``(n - 1) * p``, as data frame
 libraries do.
@@ -14,45 +13,49 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pivots of each bracket in a round.
-PIVOTS = 24
+# The sketch's rank error is one in this many rows; a pair of values spans four times that.
+ACCURACY = 10_000
 
+Bracket = tuple[float, float]
 
-def _between(low, high) -> list:
-    """Values that split ``low`` to ``high`` evenly, ``high`` left out."""
-    if isinstance(low, int) and isinstance(high, int):
-        return sorted({low + (high - low) * n // (PIVOTS + 1) for n in range(PIVOTS + 1)})
-    low, high = float(low), float(high)
-    steps = (low * (1 - n / (PIVOTS + 1)) + high * (n / (PIVOTS + 1)) for n in range(PIVOTS + 1))
-    return sorted({x for x in steps if low <= x < high} | {low})
 
+def _merged(brackets: list[Bracket]) -> list[Bracket]:
+    """Brackets in order, those that touch made one."""
+    found: list[Bracket] = []
+    for low, high in sorted(brackets):
+        if found and low <= found[-1][1]:
+            low, high = found[-1][0], max(high, found[-1][1])
+            found.pop()
+        found.append((low, high))
+    return found
 
-def _intervals(df: DataFrame, column: str, pivots: list) -> list[tuple]:
-    """(rows, smallest, largest) of the column's intervals that end at the pivots, in order."""
-    value, number = F.col(column), F
-    for n, pivot in enumerate(pivots):
-        number = number.when(value <= F.lit(pivot), n)
-    rows = df.where(value.isNotNull()).select(value.alias("value"), number.otherwise(len(pivots)).alias("number"))
-    found = rows.groupBy("number").agg(F.count(F.lit(1)), F.min("value"), F.max("value")).collect()
-    return [tuple(r)[1:] for r in sorted(found, key=lambda r: r[0])]
 
+def _values_at(df: DataFrame, brackets: dict[str, list[Bracket]], ranks: dict[str, set[int]]) -> dict[str, dict]:
+    """{column: {rank: (value, gap)}}, value being None for ranks in no bracket.
 
-def values_at_ranks(df: DataFrame, column: str, ranks: set[int], low, high) -> dict[int, object]:
-    """The value at each 0-based rank of the column's non-null values, which go from low to high."""
-    brackets = dict.fromkeys(ranks, (low, high))
-    while open_ := {r: b for r, b in brackets.items() if b[0] != b[1]}:
-        intervals = _intervals(df, column, sorted({p for b in open_.values() for p in _between(*b)}))
-        for rank, bracket in open_.items():
-            left = rank
-            for count, low, high in intervals:
-                if left < count:
-                    brackets[rank] = max(low, bracket[0]), min(high, bracket[1])
-                    break
-                left -= count
-    return {r: low for r, (low, _) in brackets.items()}
+    Gap n lies below bracket n, and the last one above all. One scan for all columns.
+    """
+    places = []
+    for n, (c, own) in enumerate(brackets.items()):
+        value, place = F.col(c).cast("double"), F
+        for k, (low, high) in enumerate(own):
+            place = place.when(value < low, F.struct(F.lit(2 * k).alias("part"), F.lit(None).cast("double").alias("value")))
+            place = place.when(value <= high, F.struct(F.lit(2 * k + 1).alias("part"), value.alias("value")))
+        rest = F.struct(F.lit(2 * len(own)).alias("part"), F.lit(None).cast("double").alias("value"))
+        places.append(F.when(value.isNotNull(), F.struct(F.lit(n).alias("column"), place.otherwise(rest).alias("at"))))
+    counts = df.select(F.explode(F.array(*places)).alias("x")).where("x is not null").groupBy(
+        "x.column", "x.at.part", "x.at.value").agg(F.count(F.lit(1)).alias("rows"))
+    counted = counts.withColumn("after", F.sum("rows").over(Window.partitionBy("column").orderBy("part", "value")))
+    wanted = F.create_map(*[x for n, c in enumerate(brackets) for x in (F.lit(n), F.array(*map(F.lit, sorted(ranks[c]))))])
+    here = F.filter(wanted[F.col("column")], lambda r: (r < F.col("after")) & (r >= F.col("after") - F.col("rows")))
+    names = list(brackets)
+    found: dict[str, dict] = {c: {} for c in names}
+    for r in counted.select("column", "part", "value", F.explode(here).alias("rank")).collect():
+        found[names[r.column]][r["rank"]] = r.value, r.part // 2
+    return found
 
 
 def exact_quantiles(
@@ -64,16 +67,28 @@ def exact_quantiles(
     """
     if not columns:
         return {}
-    ends = df.agg(*[f(c).alias(f"{f.__name__}_{n}") for n, c in enumerate(columns) for f in (F.count, F.min, F.max)]).first()
-    counts = {c: ends[f"count_{n}"] for n, c in enumerate(columns)}
-    places = {c: [(n - 1) * p for p in probs] for c, n in counts.items() if n}
-    values = {
-        c: values_at_ranks(df, c, {f(h) for h in places[c] for f in (math.floor, math.ceil)}, ends[f"min_{n}"], ends[f"max_{n}"])
-        for n, c in enumerate(columns) if c in places
-    }
+    around = [min(1.0, max(0.0, p + side * 2 / ACCURACY)) for p in probs for side in (-1, 1)]
+    value = {c: F.col(c).cast("double") for c in columns}
+    sketch = df.agg(*[x for c in columns for x in (
+        F.count(c), F.min(value[c]), F.max(value[c]), F.percentile_approx(value[c], around, ACCURACY))]).first()
+    rows, least, most, near = ({c: sketch[4 * n + k] for n, c in enumerate(columns)} for k in range(4))
+    places = {c: [(rows[c] - 1) * p for p in probs] for c in columns if rows[c]}
+    ranks = {c: {f(h) for h in own for f in (math.floor, math.ceil)} for c, own in places.items()}
+    brackets = {c: _merged(list(zip(near[c][::2], near[c][1::2]))) for c in places}
+    values: dict[str, dict[int, float]] = {c: {} for c in places}
+    while brackets:
+        missed: dict[str, list[Bracket]] = {}
+        for c, found in _values_at(df, brackets, {c: ranks[c] - values[c].keys() for c in brackets}).items():
+            edges = [least[c], *[x for b in brackets[c] for x in b], most[c]]
+            for rank, (at, gap) in found.items():
+                if at is None:
+                    missed.setdefault(c, []).append((edges[2 * gap], edges[2 * gap + 1]))
+                else:
+                    values[c][rank] = at
+        brackets = {c: _merged(own) for c, own in missed.items()}
 
     def at(c: str, h: float) -> float:
-        low, high = (float(values[c][f(h)]) for f in (math.floor, math.ceil))
+        low, high = (values[c][f(h)] for f in (math.floor, math.ceil))
         return low + (h - math.floor(h)) * (high - low)
 
     return {c: [at(c, h) for h in places[c]] if c in places else [None] * len(probs) for c in columns}

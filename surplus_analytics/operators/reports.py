@@ -290,3 +290,40 @@ def rescued_quantity_by_month(t: Tables) -> DataFrame:
         part(F.col("n_completed") > 0).alias("rescued_quantity"),
         part(F.col("n_claims").isNull()).alias("unclaimed_quantity"))
     return months.select("*", round_percentage("rescued_quantity", "listed_quantity").alias("rescued_pct"))
+
+
+def receiver_reach(t: Tables) -> DataFrame:
+    """Per receiver and month of claim, the lots it received, how many known providers they came
+    from, and the most lots from any one of them. Lots without a known provider are left out."""
+    received = (
+        t.claims.where(F.col("status") == COMPLETED)
+        .select("receiver_id", "food_id", F.trunc(parse_claim_time("timestamp"), "month").alias("month"))
+        .dropna()
+        .distinct()
+        .join(t.receivers.select("receiver_id"), "receiver_id", "left_semi")
+    )
+    # A lot listed more than once may name several providers; the first of them counts the lot.
+    sources = t.food_listings.select("food_id", "provider_id").join(
+        t.providers.select("provider_id"), "provider_id", "left_semi").groupBy("food_id").agg(
+        F.collect_set("provider_id").alias("providers"))
+    from_each = received.join(sources, "food_id").select(
+        "receiver_id", "month", F.posexplode("providers").alias("place", "provider_id")).groupBy(
+        "receiver_id", "month", "provider_id").agg(
+        F.count(F.lit(1)).alias("from_one"), F.count_if(F.col("place") == 0).alias("counted"))
+    return from_each.groupBy("receiver_id", "month").agg(
+        F.sum("counted").alias("lots"), F.count(F.lit(1)).alias("providers"), F.max("from_one").alias("main_provider_lots"))
+
+
+def implausible_quantities(t: Tables, spread: float = 3.0) -> DataFrame:
+    """Listings whose quantity lies more than ``spread`` times the distance between the quartiles
+    outside of them, among the listings of the same food name."""
+    # Equal quantities are counted first, so a common food has no more rows than different quantities.
+    counts = t.food_listings.where(F.col("quantity").isNotNull()).groupBy("food_name", "quantity").agg(
+        F.count(F.lit(1)).alias("rows"))
+    quartiles = counts.groupBy("food_name").agg(F.percentile("quantity", [0.25, 0.75], F.col("rows")).alias("q"))
+    low, high = F.col("q")[0], F.col("q")[1]
+    usual = quartiles.select(
+        F.col("food_name").alias("food"), (low - spread * (high - low)).alias("usual_min"), (high + spread * (high - low)).alias("usual_max"))
+    return t.food_listings.join(usual, F.col("food_name").eqNullSafe(F.col("food"))).where(
+        (F.col("quantity") < F.col("usual_min")) | (F.col("quantity") > F.col("usual_max"))
+    ).select("food_id", "food_name", "provider_id", "quantity", "usual_min", "usual_max")

@@ -176,6 +176,14 @@ def rescued_quantity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rescued_quantity_by_month(read_tables(spark, data_dir))
 
 
+def receiver_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.receiver_reach(read_tables(spark, data_dir))
+
+
+def implausible_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.implausible_quantities(read_tables(spark, data_dir))
+
+
 def redistribution_plan(spark: SparkSession, data_dir: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
     return D.redistribution_plan(read_tables(spark, data_dir), as_of)
 
