@@ -14,14 +14,14 @@ from surplus_analytics.llm import decontamination, language_mixture, packing, si
 from surplus_analytics.llm.storage import corpus_table, stored
 
 
-# A document stays if one language has at least this share of it.
-MIN_LANGUAGE_SHARE = 0.5
+# A document stays if one language has at least this share of it. So texts in two languages stay.
+MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one language.
+    """Keep the documents that have a main language.
 
-    Those go that mix several without a main one, and those without a letter. A null lang is filled
+    Those go that mix three or more languages evenly, and those without a letter. A null lang is filled
     in with the language found.
     """
     model = language_mixture.learn_languages(docs)
