@@ -9,6 +9,7 @@ snapshot (so the returned plan starts at the written files, not at the batch's l
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..operators import changes as M
 from ..operators import integrity as V
+from ..operators.change_scope import rows_in_reach
+from ..operators.stored_reports import StoredReports
 from ..session import new_run_folder
 from ..sources.snapshots import SnapshotStore
 from ..sources.tables import Tables, read_allowed_values, read_table, read_tables
@@ -142,21 +145,25 @@ def change_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _steps(allowed: DataFrame) -> dict[str, tuple[str, Callable[[Tables, DataFrame], M.ChangeResult]]]:
+    """Per table, its change batch and how to apply it; parents come first."""
+    return {
+        S.PROVIDERS: (S.PROVIDER_CHANGES, lambda t, batch: M.apply_provider_changes(t, batch, allowed)),
+        S.RECEIVERS: (S.RECEIVER_DELETIONS, M.delete_known_receivers),
+        S.FOOD_LISTINGS: (S.LISTING_CHANGES, lambda t, batch: M.apply_listing_changes(t, batch, allowed)),
+        S.CLAIMS: (S.CLAIM_CHANGES, lambda t, batch: M.apply_claim_changes(t, batch, allowed)),
+    }
+
+
 def apply_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the provider, receiver, listing and claim batches one after another, publish the four
     tables together, and report per table the rows before and after and the changes rejected."""
     before, allowed = read_tables(spark, data_dir), read_allowed_values(spark, data_dir)
     store = _store(spark, "apply_all_changes", before)
     stage = store.begin()
-    steps = {
-        S.PROVIDERS: (S.PROVIDER_CHANGES, lambda t, batch: M.apply_provider_changes(t, batch, allowed)),
-        S.RECEIVERS: (S.RECEIVER_DELETIONS, M.delete_known_receivers),
-        S.FOOD_LISTINGS: (S.LISTING_CHANGES, lambda t, batch: M.apply_listing_changes(t, batch, allowed)),
-        S.CLAIMS: (S.CLAIM_CHANGES, lambda t, batch: M.apply_claim_changes(t, batch, allowed)),
-    }
     after, counts = before, []
     count = lambda df: df.agg(F.count(F.lit(1))).scalar()
-    for table, (name, apply) in steps.items():
+    for table, (name, apply) in _steps(allowed).items():
         batch = read_table(spark, data_dir, name)
         result = apply(after, batch)
         after = after.replace(**{n: stage.write_step(name, n, df) for n, df in result.tables.items()})
@@ -170,3 +177,27 @@ def apply_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             rejected.alias("changes_rejected"), count(after.get(table)).alias("rows_after"))
         for table, read, rejected in counts
     ])
+
+
+def update_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fourteen reports, bring them up to date after all four change batches, and return
+    each group's value before and after.
+
+    The batches are applied only to the rows they can reach. Only the differences that this makes
+    are added to the stored reports.
+    """
+    t, allowed = read_tables(spark, data_dir), read_allowed_values(spark, data_dir)
+    reports = StoredReports(SnapshotStore(spark, new_run_folder(spark, "stored_reports")))
+    reports.build(t)
+    stored = reports.values("value_before")
+    batches = {name: read_table(spark, data_dir, name) for name, _ in _steps(allowed).values()}
+    before = rows_in_reach(t, *batches.values())
+    before = before.replace(**{name: M.materialize(df) for name, df in before.items()})
+    after = before
+    for name, apply in _steps(allowed).values():
+        changed = apply(after, batches[name]).tables
+        after = after.replace(**{n: M.materialize(df) for n, df in changed.items()})
+    reports.update(before, after)
+    group = ["report", "group_id", "group_name"]
+    both = stored.unionByName(reports.values("value_after"), allowMissingColumns=True)
+    return both.groupBy(group).agg(F.max("value_before").alias("value_before"), F.max("value_after").alias("value_after"))

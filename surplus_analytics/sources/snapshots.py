@@ -85,9 +85,15 @@ class SnapshotStore:
             return self.base[table]
         raise KeyError(f"no snapshot or base table for {table!r}")
 
-    def history(self, table: str) -> list[DataFrame]:
-        """Every committed snapshot of ``table``, for tables whose versions add to each other."""
-        return [self.spark.read.parquet(r[1]) for r in self.commits() if r[0] == table]
+    def history(self, table: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+        """The rows of every committed snapshot of ``table``, for tables whose versions add to each
+        other. One read covers all of them, so plans don't grow with the versions. None before the
+        first commit. ``schema`` is needed where a version may hold no file at all."""
+        paths = [r[1] for r in self.commits() if r[0] == table]
+        if not paths:
+            return None
+        reader = self.spark.read.option("basePath", f"{self.root}/data/{table}")
+        return (reader.schema(schema) if schema else reader).parquet(*paths).drop("v")
 
     def begin(self, batch_id: int | None = None, max_seq: int | None = None) -> Stage:
         """Start writing the next version; nothing is visible until ``Stage.commit``."""
@@ -130,6 +136,12 @@ class Stage:
         self.tag = f"v={version}-{uuid.uuid4().hex[:12]}"
         self.paths: dict[str, str] = {}
 
+    def write_part(self, name: str, df: DataFrame, partition: str) -> None:
+        """Write rows that add to those of earlier versions, in a folder for each value of ``partition``."""
+        path = f"{self.store.root}/data/{name}/{self.tag}"
+        df.write.partitionBy(partition).parquet(path)
+        self.paths[name] = path
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table of the version and return it read back from the files, so later
         steps start from the written data instead of recomputing its lineage."""

@@ -51,9 +51,8 @@ def merge_feed(feed: DataFrame, base: Tables, apply: Applier, key: str, tables:
         def named(df: DataFrame, how: str) -> DataFrame:
             return df.join(keys, df[key].eqNullSafe(keys[key]), how)
 
-        log = changed
-        for earlier in store.history(LOG):
-            log = log.unionByName(earlier)
+        earlier = store.history(LOG)
+        log = changed if earlier is None else changed.unionByName(earlier)
         result = apply(base.replace(**{t: named(base.get(t), "left_semi") for t in tables}), named(log, "left_semi"))
         for t in tables:
             stage.write(t, named(store.read(t), "left_anti").unionByName(result.tables[t]))

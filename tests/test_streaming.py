@@ -130,7 +130,7 @@ def test_rejected_changes_equal_the_batch_job(spark, data_root):
     store = SC.merge_listing_changes(feed, t, allowed, tempfile.mkdtemp(prefix="merge-"))
     expected = M.apply_listing_changes(t, spark.read.parquet(f"{data_dir}/listing_changes.parquet"), allowed)
     assert store.version() == 3
-    assert sum(log.count() for log in store.history(SC.LOG)) == rows.num_rows
+    assert store.history(SC.LOG).count() == rows.num_rows
     for name in SC.S.FOOD_LISTINGS, SC.S.CLAIMS:
         assert same_rows(store.read(name), expected.tables[name])
     columns = expected.rejected.columns
