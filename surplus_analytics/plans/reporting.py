@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analyses as A
+from ..operators import names as N
 from ..operators import redistribution as D
 from ..operators import reports as R
 from ..operators import search as L
@@ -204,6 +205,10 @@ def provider_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.provider_options(read_tables(spark, data_dir))
 
 
+def unify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.unify_names(read_tables(spark, data_dir))
+
+
 def food_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.food_type_options(read_tables(spark, data_dir))
 
