@@ -136,11 +136,13 @@ class Stage:
         self.tag = f"v={version}-{uuid.uuid4().hex[:12]}"
         self.paths: dict[str, str] = {}
 
-    def write_part(self, name: str, df: DataFrame, partition: str) -> None:
-        """Write rows that add to those of earlier versions, in a folder for each value of ``partition``."""
+    def write_part(self, name: str, df: DataFrame, partition: str) -> DataFrame:
+        """Write rows that add to those of earlier versions, in a folder for each value of
+        ``partition``, and return them read back from the files."""
         path = f"{self.store.root}/data/{name}/{self.tag}"
         df.write.partitionBy(partition).parquet(path)
         self.paths[name] = path
+        return self.store.spark.read.schema(df.schema).parquet(path)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table of the version and return it read back from the files, so later

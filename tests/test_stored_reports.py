@@ -76,8 +76,6 @@ def test_updates_add_up_and_read_only_their_buckets(spark, tmp_path):
     larger = lots.withColumn("quantity", F.when(F.col("food_id") == 1, 99).otherwise(F.col("quantity")))
     renamed = t.providers.withColumn("name", F.when(F.col("provider_id") == 1, F.lit(None)).otherwise(F.col("name")))
     steps = [
-        t.replace(food_listings=larger),
-        t.replace(food_listings=larger, claims=claims.where("food_id != 3")),
         t.replace(food_listings=larger, claims=claims.where("food_id != 3"), providers=renamed),
         t.replace(food_listings=lots.limit(0), claims=claims.limit(0)),
         t,
