@@ -8,30 +8,45 @@ non-null keys and no orphans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
-
+from ..session import new_run_folder
 
 # The rule of rows that break none.
 LOADED = "loaded"
 
 
+def unknown_ids(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """The distinct ids in ``column`` that no row of ``parent`` has.
+
+    They are written out first: Spark then knows how few they are, and can look them up without
+    shuffling the rows that name them.
+    """
+    ids = df.select(column).where(F.col(column).isNotNull()).distinct()
+    ids = ids.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    folder = new_run_folder(df.sparkSession, "unknown_ids")
+    ids.write.parquet(folder)
+    return df.sparkSession.read.schema(ids.schema).parquet(folder)
+
+
 def checked_rows(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Every distinct row of the cleaned table with ``rule``: LOADED, or the first rule it breaks."""
+    """Every distinct row of the cleaned table with ``rule``: LOADED, or the first rule it breaks.
+
+    Rows are shuffled once, by their key, which brings equal rows and rows that share a key
+    together. Those without a key are spread by their content.
+    """
     key = S.PRIMARY_KEYS[table]
-    distinct = df.distinct()
-    shared = (
-        distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    )
-    tagged = distinct.join(shared.withColumn("_shared", F.lit(True)), key, "left")
-    rule = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_shared"), F.lit("duplicate_key"))
+    place = F.coalesce(F.col(key).cast("long"), F.xxhash64(*df.columns))
+    distinct = df.withColumn("_place", place).repartition("_place").distinct()
+    tagged = distinct.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_place", key)))
+    rule = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_n") > 1, F.lit("duplicate_key"))
     for child, column, parent in S.FOREIGN_KEYS:
         if child != table:
             continue
-        known = f"_known_{column}"
-        keys = parents[parent].select(F.col(S.PRIMARY_KEYS[parent]).alias(column)).distinct()
-        tagged = tagged.join(keys.withColumn(known, F.lit(True)), column, "left")
-        rule = rule.when(F.col(column).isNotNull() & F.col(known).isNull(), F.lit(f"unknown_{column}"))
+        unknown = f"_unknown_{column}"
+        ids = unknown_ids(df, column, parents[parent], S.PRIMARY_KEYS[parent])
+        tagged = tagged.join(ids.withColumn(unknown, F.lit(True)), column, "left")
+        rule = rule.when(F.col(unknown), F.lit(f"unknown_{column}"))
     return tagged.select(*df.columns, rule.otherwise(F.lit(LOADED)).alias("rule"))

@@ -6,8 +6,11 @@ import io
 
 import pytest
 
+from surplus_analytics import schema as S
 from surplus_analytics.operators import analyses as A
 from surplus_analytics.operators import search as L
+from surplus_analytics.operators.cleaning import clean_table
+from surplus_analytics.operators.loading import checked_rows
 from surplus_analytics.plans import quality, reporting
 from surplus_analytics.sources.tables import read_tables
 
@@ -67,3 +70,9 @@ def test_claims_are_aggregated_before_joining(spark, small_dir):
     assert "EqualTo(status,Completed)" in plan
     assert "ReadSchema: struct<food_id:bigint,status:string>" in plan
     assert "partial_count(1)" in plan
+
+
+def test_typed_load_shuffles_rows_once(spark, small_dir):
+    cleaned = {name: clean_table(name, df) for name, df in read_tables(spark, small_dir).items()}
+    plan = plan_text(checked_rows(cleaned[S.CLAIMS], S.CLAIMS, cleaned))
+    assert plan.count("Arguments: hashpartitioning") == 1
