@@ -166,7 +166,8 @@ def apply_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, (name, apply) in _steps(allowed).items():
         batch = read_table(spark, data_dir, name)
         result = apply(after, batch)
-        after = after.replace(**{n: stage.write_step(name, n, df) for n, df in result.tables.items()})
+        # No later step changes this table. What is removed from its children is left to their own steps.
+        after = after.replace(**result.tables | {table: stage.write(table, result.tables[table])})
         rejected = stage.quarantine(name, result.rejected)
         counts.append((table, count(batch), count(rejected)))
     stage.commit()

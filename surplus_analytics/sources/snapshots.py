@@ -152,12 +152,6 @@ class Stage:
         self.paths[name] = path
         return self.store.spark.read.parquet(path)
 
-    def write_step(self, step: str, name: str, df: DataFrame) -> DataFrame:
-        """Write a table that a later step of the version may write again; the last one counts."""
-        written = self.write(f"{step}/{name}", df)
-        self.paths[name] = self.paths.pop(f"{step}/{name}")
-        return written
-
     def write_checked(self, name: str, df: DataFrame, rule: str, kept: str) -> DataFrame:
         """Write checked rows once, in a folder for each value of ``rule``; the folder of ``kept``
         becomes the table ``name``. All rows stay readable as ``checked/<name>``, and are returned."""

@@ -11,7 +11,8 @@ from surplus_analytics.operators import analyses as A
 from surplus_analytics.operators import search as L
 from surplus_analytics.operators.cleaning import clean_table
 from surplus_analytics.operators.loading import checked_rows
-from surplus_analytics.plans import quality, reporting
+from surplus_analytics.plans import maintenance, quality, reporting
+from surplus_analytics.sources.snapshots import Stage
 from surplus_analytics.sources.tables import read_tables
 
 REPORTS = [
@@ -76,3 +77,10 @@ def test_typed_load_shuffles_rows_once(spark, small_dir):
     cleaned = {name: clean_table(name, df) for name, df in read_tables(spark, small_dir).items()}
     plan = plan_text(checked_rows(cleaned[S.CLAIMS], S.CLAIMS, cleaned))
     assert plan.count("Arguments: hashpartitioning") == 1
+
+
+def test_all_changes_write_each_table_once(spark, small_dir, monkeypatch):
+    written, write = [], Stage.write
+    monkeypatch.setattr(Stage, "write", lambda stage, name, df: written.append(name.split("/")[-1]) or write(stage, name, df))
+    maintenance.apply_all_changes(spark, small_dir)
+    assert sorted(written) == sorted(S.CORE_TABLES)
