@@ -14,8 +14,10 @@ from surplus_analytics.operators import analyses as A
 from surplus_analytics.operators import integrity as V
 from surplus_analytics.operators import reports as R
 from surplus_analytics.operators.cleaning import clean_table
+from surplus_analytics.operators.loading import checked_rows
+from surplus_analytics.plans import maintenance
 from surplus_analytics.plans.loading import load_cleaned, rejected_rows
-from surplus_analytics.sources.snapshots import SnapshotStore
+from surplus_analytics.sources.snapshots import SnapshotStore, Stage
 from surplus_analytics.sources.tables import Tables, allowed_values_frame
 
 AS_OF = "2024-06-02"
@@ -122,3 +124,20 @@ def test_typed_load_keeps_sound_rows_and_quarantines_the_rest(spark, t):
     assert store.read(S.CLAIMS).schema == S.TYPED_SCHEMAS[S.CLAIMS]
     assert sorted((r.claim_id, r.rule) for r in rejected_rows(store, S.CLAIMS).collect()) == [
         (3, "unknown_food_id"), (5, "unknown_receiver_id")]
+
+
+def test_typed_load_shuffles_rows_once(t, capsys):
+    cleaned = {n: clean_table(n, df) for n, df in t.items()}
+    checked_rows(cleaned[S.CLAIMS], S.CLAIMS, cleaned).explain("formatted")
+    assert capsys.readouterr().out.count("Arguments: hashpartitioning") == 1
+
+
+def test_all_changes_write_each_table_once(spark, t, tmp_path, monkeypatch):
+    for name, schema in S.RAW_SCHEMAS.items():
+        df = t.get(name) if name in S.CORE_TABLES else spark.createDataFrame([], schema)
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    written, write = [], Stage.write
+    monkeypatch.setattr(Stage, "write", lambda stage, name, df: written.append(name.split("/")[-1]) or write(stage, name, df))
+    report = maintenance.apply_all_changes(spark, str(tmp_path))
+    assert sorted(written) == sorted(S.CORE_TABLES)
+    assert all(r.rows_before == r.rows_after for r in report.collect())
