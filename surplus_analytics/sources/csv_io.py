@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,22 +83,41 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         F.when(~field(n).isin("", EMPTY_MARKER, *MISSING_TOKENS), field(n)).alias(name.lower()) for n, name in enumerate(names)])
 
 
+def fitting_types(column: str) -> Column:
+    """A bit for each of ``INFERRED_TYPES`` that a filled field fits, in their order; null for a missing one.
+
+    Patterns are the dear part. Digits alone need none, and neither do words and dates.
+    """
+    field, like = F.col(column), lambda kind: F.col(column).rlike(INFERRED_TYPES[kind])
+    # Up to 18 characters always fit 64 bits. Whole numbers fit double too.
+    whole = F.when((F.length(field) <= 18) | field.try_cast("bigint").isNotNull(), 0b011).otherwise(0b010)
+    rest = F.ltrim(field, F.lit("0123456789"))
+    number = (
+        F.when(rest == "", whole)
+        .when((rest != field) & ~rest.substr(1, 1).isin(".", "e", "E", "\n", "\r"), 0)
+        .when(like("bigint"), whole).when(like("double"), 0b010).otherwise(0))
+    # Signs, points and digits all sort before the colon.
+    return F.when(field < ":", number).when(field.substr(1, 1).isin(*"tTfF") & like("boolean"), 0b100).when(field.isNotNull(), 0)
+
+
 def profile_text_columns(raw: DataFrame, text_columns: tuple[str, ...] = ("contact",)) -> list[ColumnProfile]:
     """The first type that fits all filled fields of each column, decided in one aggregation.
 
     Columns named in ``text_columns`` stay text, so phone numbers keep their '+' and leading zeros,
     as do columns without any filled field. Whole numbers beyond 64 bits make a column double.
     """
-    fits = {kind: lambda c, p=pattern: F.col(c).rlike(p) for kind, pattern in INFERRED_TYPES.items()}
-    fits["bigint"] = lambda c: F.col(c).rlike(INFERRED_TYPES["bigint"]) & F.col(c).try_cast("bigint").isNotNull()
-    counts = raw.agg(F.count("*"), *[
-        x for c in raw.columns for x in (F.count(c), *[F.count_if(fit(c)) for fit in fits.values()])]).first()
-    found = []
-    for n, name in enumerate(raw.columns):
-        filled, *fitting = counts[1 + n * (1 + len(fits)) : 1 + (n + 1) * (1 + len(fits))]
-        kinds = [kind for kind, count in zip(fits, fitting) if filled and count == filled and name not in text_columns]
-        found.append(ColumnProfile(name, kinds[0] if kinds else "string", filled, counts[0] - filled))
-    return found
+    # One row for each field keeps the compiled code small, however many columns there are.
+    fields = raw.select(F.posexplode(F.array(*raw.columns)).alias("place", "field"))
+    known_text = F.col("place").isin([n for n, name in enumerate(raw.columns) if name in text_columns])
+    counts = fields.groupBy("place").agg(
+        F.count("*"), F.count("field"), F.bit_and(F.when(known_text, 0).otherwise(fitting_types("field"))))
+    found = {place: counted for place, *counted in counts.collect()}
+    profiles = []
+    for place, name in enumerate(raw.columns):
+        rows, filled, fitting = found.get(place, (0, 0, None))
+        kinds = [kind for n, kind in enumerate(INFERRED_TYPES) if filled and fitting >> n & 1]
+        profiles.append(ColumnProfile(name, kinds[0] if kinds else "string", filled, rows - filled))
+    return profiles
 
 
 def with_types(raw: DataFrame, profiles: list[ColumnProfile]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 
-_LINES = "file string, split long, line long, inside int, odd int, outside_record long, inside_record long, text string"
+_LINES = "file long, split long, line long, inside int, odd int, outside_record long, inside_record long, text string"
 
 
 def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,14 +31,13 @@ def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     place = None
     for batch in batches:
         file, split, text = batch.columns
-        starts = split.to_numpy()
         # A task may read several splits, one after another.
-        files = file.dictionary_encode().indices.to_numpy()
+        files, starts = file.to_numpy(), split.to_numpy()
         changed = np.flatnonzero((np.diff(starts) != 0) | (np.diff(files) != 0)) + 1
         for begin, end in zip([0, *changed], [*changed, len(batch)]):
             if begin == end:
                 continue
-            here = (file[begin].as_py(), int(starts[begin]))
+            here = (int(files[begin]), int(starts[begin]))
             if here != place:
                 place, lines, quotes, records = here, 0, 0, [0, 0]
             odd = pc.count_substring(text.slice(begin, end - begin), '"').to_numpy() % 2
@@ -59,8 +58,9 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     blank lines between records are skipped. The lines are kept in the shared work folder, so the
     files themselves are read once.
     """
+    # Files are told apart by a hash, as every line would carry the whole path otherwise.
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
     folder = new_run_folder(spark, "csv_lines")
     lines.mapInArrow(_numbered_lines, _LINES).write.parquet(folder)
     lines = spark.read.schema(_LINES).parquet(folder)
@@ -81,4 +81,6 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     joined = placed.where("not whole").groupBy("file", "record").agg(
         F.array_join(F.transform(parts, lambda p: p["text"]), "\n").alias("text"))
     records = placed.where("whole").select("text").union(joined.select("text"))
-    return records.select(F.regexp_replace("text", "\r$", "").alias("text")).where("text != ''")
+    text = F.col("text")
+    return records.select(
+        F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text).alias("text")).where("text != ''")

@@ -10,9 +10,12 @@ from surplus_analytics.operators.cleaning import clean_table
 from surplus_analytics.sources.catalog import ensure_database, seed_if_empty
 from surplus_analytics.sources.csv_io import (
     EMPTY_MARKER,
+    INFERRED_TYPES,
     MISSING_TOKENS,
     READ_OPTIONS,
+    fitting_types,
     load_typed_csv,
+    profile_text_columns,
     read_csv_text,
     read_raw_csv,
     write_clean_csv,
@@ -62,6 +65,24 @@ def test_raw_csv_types_fit_every_field(spark):
         3: ('C, "D"\r\nE ', None, 7.0, None, "true", None, None, "2024-01-03")}
 
 
+def test_shortcuts_find_the_types_that_the_patterns_find(spark):
+    # Made-up fields, among them some that only look like a number at first.
+    fields = ["12", "007", "+3", "-4", "-", "+-1", "1.", ".5", ".", "1.5.2", "1e5", "-2E-3", "1e", "12a", "12\n", "1 2", " 1", "2024-01-02",
+              "9" * 18, "9" * 19, "0" * 20 + "1", "-9223372036854775808", "-9223372036854775809", "true", "FALSE", "t", "trues", "Falafel",
+              "tRuE", "\u0661\u0662", "\u00e9", ":", "/", None]
+    df = spark.createDataFrame([(f,) for f in fields], "field string")
+    like = {kind: F.col("field").rlike(pattern) for kind, pattern in INFERRED_TYPES.items()}
+    like["bigint"] &= F.col("field").try_cast("bigint").isNotNull()
+    expected = sum(F.when(fits, 1 << n).otherwise(0) for n, fits in enumerate(like.values()))
+    for field, found, wanted in df.select("field", fitting_types("field"), expected).collect():
+        assert found == (None if field is None else wanted), field
+
+
+def test_a_file_without_rows_has_text_columns(spark):
+    profiles = profile_text_columns(spark.createDataFrame([], "a string, contact string"))
+    assert [(p.name, p.data_type, p.filled, p.missing) for p in profiles] == [("a", "string", 0, 0), ("contact", "string", 0, 0)]
+
+
 def test_a_large_csv_is_read_by_many_tasks(spark):
     rng = random.Random(4)
     folder = tempfile.mkdtemp(prefix="large-")
