@@ -89,3 +89,15 @@ def test_updates_add_up_and_read_only_their_buckets(spark, tmp_path):
     one = reports.facts(S.CLAIMS, [2])
     assert "PartitionFilters: [isnotnull(bucket" in one._jdf.queryExecution().toString()
     assert len(one.inputFiles()) > 0 and one.count() < claims.count()
+
+
+def test_facts_of_named_lots_are_picked_before_they_are_counted(spark, tmp_path):
+    t = edge_tables(spark)
+    reports = StoredReports(SnapshotStore(spark, str(tmp_path / "reports")))
+    reports.build(t.replace(claims=t.claims.union(t.claims)))
+    lots = t.claims.select("food_id").where("food_id is not null").distinct().limit(1).localCheckpoint()
+    found = reports.facts(S.CLAIMS, [0], lots)
+    expected = t.claims.join(lots, "food_id", "left_semi").groupBy("food_id", "receiver_id", "status").agg((2 * F.count("*")).alias("n"))
+    assert sorted(map(str, found.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("Join LeftSemi")
