@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators.cleaning import clean_table, off_list_values, standardised
-from ..operators.loading import LOADED, checked_rows
+from ..operators.loading import LOADED, checked_rows, with_doubt
 from ..session import new_run_folder, work_root
 from ..sources.catalog import ensure_database, seed_if_empty
 from ..sources.csv_io import load_typed_csv, profile_text_columns, read_csv_text, with_types, write_clean_csv
@@ -56,17 +56,22 @@ def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], store: SnapshotStore) -> DataFrame:
     """Load cleaned tables parents first into ``store`` and report counts per table.
 
-    Each table's rows are checked in one plan and written once, apart by the rule they break. Those
-    that break none are the loaded table, which its children are checked against. The four tables
-    are published together.
+    Rows whose ids are in order are written as they are read. The others are checked whole and
+    written apart by the rule they break. Those that break none join the loaded table, which its
+    children are checked against. The four tables are published together.
     """
     stage = store.begin()
     loaded: dict[str, DataFrame] = {}
     reports = []
     for table in S.CORE_TABLES:
-        checked = stage.write_checked(table, checked_rows(cleaned[table], table, loaded), "rule", LOADED)
+        rows = with_doubt(cleaned[table], table, loaded)
+        sound = stage.write_kept(table, rows.where(~F.col("_doubt")).drop("_doubt"), "rule", LOADED)
+        folder = new_run_folder(spark, "doubtful_rows")
+        rows.where("_doubt").drop("_doubt").write.parquet(folder)
+        doubtful = spark.read.schema(sound.schema).parquet(folder)
+        rows_read = F.lit(sound.count() + doubtful.count())
+        checked = stage.write_checked(table, checked_rows(doubtful, table, loaded), "rule")
         loaded[table] = checked.where(F.col("rule") == LOADED).drop("rule")
-        rows_read = cleaned[table].agg(F.count(F.lit(1))).scalar()
         counts = checked.agg(
             F.count_if(F.col("rule") == LOADED).alias("rows_loaded"),
             F.count_if(F.col("rule") != LOADED).alias("rows_rejected"),

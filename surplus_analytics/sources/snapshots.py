@@ -152,19 +152,20 @@ class Stage:
         self.paths[name] = path
         return self.store.spark.read.parquet(path)
 
-    def write_checked(self, name: str, df: DataFrame, rule: str, kept: str) -> DataFrame:
-        """Write checked rows once, in a folder for each value of ``rule``; the folder of ``kept``
-        becomes the table ``name``. All rows stay readable as ``checked/<name>``, and are returned."""
-        path = f"{self.store.root}/data/{name}/{self.tag}"
-        df.write.partitionBy(rule).parquet(path)
-        self.paths[f"checked/{name}"] = path
-        checked = self.store.spark.read.schema(df.schema).parquet(path)
-        if checked.where(F.col(rule) == kept).isEmpty():
-            self.write(f"empty/{name}", df.drop(rule).limit(0))
-            self.paths[name] = self.paths.pop(f"empty/{name}")
-        else:
-            self.paths[name] = f"{path}/{rule}={kept}"
-        return checked
+    def write_kept(self, name: str, df: DataFrame, rule: str, kept: str) -> DataFrame:
+        """Write the first rows of the table ``name``, which is the folder that ``write_checked`` adds
+        rows to whose ``rule`` is ``kept``, and return them read back from the files."""
+        self.paths[f"checked/{name}"] = f"{self.store.root}/data/{name}/{self.tag}"
+        self.paths[name] = f"{self.paths[f'checked/{name}']}/{rule}={kept}"
+        df.write.parquet(self.paths[name])
+        return self.store.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def write_checked(self, name: str, df: DataFrame, rule: str) -> DataFrame:
+        """Add checked rows to those of ``write_kept``, in a folder for each value of ``rule``. All
+        rows stay readable as ``checked/<name>``, and are returned."""
+        path = self.paths[f"checked/{name}"]
+        df.write.partitionBy(rule).mode("append").parquet(path)
+        return self.store.spark.read.schema(df.schema).parquet(path)
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.store.root}/quarantine/{name}/{self.tag}"

@@ -15,7 +15,7 @@ from surplus_analytics.operators import integrity as V
 from surplus_analytics.operators import reports as R
 from surplus_analytics.operators.cleaning import clean_table
 from surplus_analytics.operators.loading import checked_rows
-from surplus_analytics.plans import maintenance
+from surplus_analytics.plans import loading, maintenance
 from surplus_analytics.plans.loading import load_cleaned, rejected_rows
 from surplus_analytics.sources.snapshots import SnapshotStore, Stage
 from surplus_analytics.sources.tables import Tables, allowed_values_frame
@@ -126,6 +126,20 @@ def test_typed_load_keeps_sound_rows_and_quarantines_the_rest(spark, t):
         (3, "unknown_food_id"), (5, "unknown_receiver_id")]
 
 
+def test_typed_load_checks_only_rows_whose_ids_are_at_fault(spark, t, monkeypatch):
+    checked = {}
+
+    def counted(df, table, parents):
+        checked[table] = df.count()
+        return checked_rows(df, table, parents)
+
+    monkeypatch.setattr(loading, "checked_rows", counted)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="typed-"))
+    load_cleaned(spark, {n: clean_table(n, df) for n, df in t.items()}, store)
+    # Two equal rows in each of the larger tables, and those with an unknown reference.
+    assert checked == {S.PROVIDERS: 0, S.RECEIVERS: 0, S.FOOD_LISTINGS: 3, S.CLAIMS: 4}
+
+
 def test_typed_load_shuffles_rows_once(t, capsys):
     cleaned = {n: clean_table(n, df) for n, df in t.items()}
     checked_rows(cleaned[S.CLAIMS], S.CLAIMS, cleaned).explain("formatted")
