@@ -41,7 +41,6 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
 
@@ -155,5 +154,9 @@ def load_typed_csv(spark: SparkSession, table: str, path: str, multi_line: bool
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV parts with a header into ``path``, which must not exist yet."""
-    df.write.options(**WRITE_OPTIONS).csv(path)
+    """Write a table as CSV parts with a header into ``path``, which must not exist yet.
+
+    Zone-less times are written as text, which has no more digits after the second than it needs.
+    """
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    df.select(*[F.col(c).cast("string").alias(c) if c in times else F.col(c) for c in df.columns]).write.options(**WRITE_OPTIONS).csv(path)

@@ -48,6 +48,17 @@ def test_csv_keeps_quotes_spaces_and_empty_text(spark):
     assert sorted_rows(back) == sorted_rows(df)
 
 
+def test_csv_times_take_no_needless_digits(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    times = ["2024-05-01 10:00:00", "2024-05-01 10:00:00.5", "2024-03-31 02:30:00.000001", "0001-01-01 00:00:00.12"]
+    df = spark.createDataFrame([(n, n, n, "Pending", time) for n, time in enumerate(times)], S.RAW_SCHEMAS[S.CLAIMS])
+    df = df.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    write_clean_csv(df, f"{folder}/c")
+    lines = [r.value for r in spark.read.text(f"{folder}/c").collect() if not r.value.startswith("claim_id")]
+    assert sorted(lines) == [f"{n},{n},{n},Pending,{time}" for n, time in enumerate(times)]
+    assert sorted_rows(load_typed_csv(spark, S.CLAIMS, f"{folder}/c")) == sorted_rows(df)
+
+
 def test_raw_csv_types_fit_every_field(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
     # A made-up raw export: capitalised headers, missing values in several spellings, phone numbers.
